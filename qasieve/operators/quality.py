@@ -25,7 +25,7 @@ def low_quality(score: Column | str = "_Score", reputation: Column | str = "_Use
     return F.coalesce((s <= F.lit(max_score)) & (r < F.lit(min_reputation)), F.lit(False))
 
 
-def answers_by_tag(facts: DataFrame) -> DataFrame:
+def answers_by_tag(facts: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Each answer fact once per distinct tag its question carries in the facts.
 
     Question tags are deduplicated before the join so a repeated tag never
@@ -34,11 +34,11 @@ def answers_by_tag(facts: DataFrame) -> DataFrame:
     huge answer count.
     """
     answers = facts.where((F.col("_PostTypeId") == ANSWER) & F.col("_ParentId").isNotNull()).select(
-        "_ParentId", "_Id", "_Score", "_UserReputation")
+        "_ParentId", "_Id", "_Score", "_UserReputation", *carry)
     question_tags = facts.where(F.col("_PostTag").isNotNull()).select(
         F.col("_Id").alias("_QId"), "_PostTag").distinct()
     j = answers.join(question_tags, answers["_ParentId"] == question_tags["_QId"], "inner")
-    return j.select("_PostTag", "_ParentId", "_Id", "_Score", "_UserReputation")
+    return j.select("_PostTag", "_ParentId", "_Id", "_Score", "_UserReputation", *carry)
 
 
 def avg_score_before(answers: DataFrame) -> DataFrame:
