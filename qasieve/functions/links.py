@@ -26,8 +26,9 @@ NON_MARKUP = (
 # A start tag named a: group 1 is its attribute text.
 ANCHOR = r"(?i)<a(?=[\s/>])((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"
 
-# One attribute: group 1 the name, group 2 the raw value (quotes included).
-ATTRIBUTE = r"([^\s/>=][^\s/>=]*)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]*))?"
+# One attribute: group 1 the name, group 2 the "= value" part, always present
+# (empty for an attribute without a value) so names and values stay aligned.
+ATTRIBUTE = r"([^\s/>=][^\s/>=]*)((?:\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>]*))?)"
 
 
 def _unquote(v: Column) -> Column:
@@ -50,7 +51,8 @@ def anchor_hrefs(html: Column) -> Column:
         names = F.regexp_extract_all(a, F.lit(ATTRIBUTE), 1)
         values = F.regexp_extract_all(a, F.lit(ATTRIBUTE), 2)
         hits = F.zip_with(names, values,
-                          lambda n, v: F.when(F.lower(n) == "href", F.coalesce(v, F.lit(""))))
+                          lambda n, v: F.when(F.lower(n) == "href",
+                                              F.regexp_replace(v, r"^\s*=\s*", "")))
         return F.get(F.filter(hits, lambda x: x.isNotNull()), 0)
 
     hrefs = F.transform(attrs, first_href)
