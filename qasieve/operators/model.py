@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from qasieve.operators.quality import low_quality
 from qasieve.schemas import ANSWER
 
-TEXT_FEATURES = 1 << 14
+TEXT_FEATURES = 1 << 12
 
 
 def answer_features(cur_posts: DataFrame, cur_users: DataFrame) -> DataFrame:
@@ -37,7 +37,8 @@ def answer_features(cur_posts: DataFrame, cur_users: DataFrame) -> DataFrame:
         "_Id", "_ParentId", "_Score", "reputation", "body",
         low_quality("_Score", "reputation").cast("double").alias("label"),
         F.log1p(F.greatest(F.coalesce("reputation", F.lit(1)), F.lit(0))).alias("log_reputation"),
-        F.col("_Score").cast("double").alias("score"),
+        # Scores have heavy tails; a signed log keeps small scores distinguishable.
+        (F.signum("_Score") * F.log1p(F.abs("_Score"))).alias("score"),
         F.log1p(F.length("body")).alias("log_length"),
         F.coalesce("_CommentCount", F.lit(0)).cast("double").alias("comments"),
     )
@@ -50,15 +51,15 @@ def build_pipeline() -> Pipeline:
     idf = IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2)
     vec = VectorAssembler(inputCols=["tfidf", "log_reputation", "score", "log_length", "comments"],
                           outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01,
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=15, regParam=0.1,
                             elasticNetParam=0.0, probabilityCol="prob")
     return Pipeline(stages=[tok, tf, idf, vec, lr])
 
 
 def train_and_score(features: DataFrame, train_fraction: float = 0.8, seed: int = 7):
-    """Fit on a random ``train_fraction`` split, score every answer, report held-out AUC.
+    """Fit on a random ``train_fraction`` split and score every answer.
 
-    Returns ``(scores, auc)``: scores carry ``_Id, _ParentId, p_low_quality,
+    Returns ``(scores, model)``: scores carry ``_Id, _ParentId, p_low_quality,
     rule_low_quality, held_out``.
     """
     split = features.withColumn("held_out", F.rand(seed) >= train_fraction)
@@ -66,7 +67,12 @@ def train_and_score(features: DataFrame, train_fraction: float = 0.8, seed: int
     scored = model.transform(split)
     out = scored.select("_Id", "_ParentId", F.get(vector_to_array("prob"), 1).alias("p_low_quality"),
                         (F.col("label") == 1.0).alias("rule_low_quality"), "held_out")
-    test = scored.where(F.col("held_out"))
-    auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label",
-                                        metricName="areaUnderROC").evaluate(test)
-    return out, auc
+    return out, model
+
+
+def held_out_auc(scores: DataFrame) -> float:
+    """Area under the ROC curve of the learned score on the held-out answers."""
+    test = scores.where(F.col("held_out")).select(
+        F.col("p_low_quality").alias("s"), F.col("rule_low_quality").cast("double").alias("label"))
+    return BinaryClassificationEvaluator(rawPredictionCol="s", labelCol="label",
+                                         metricName="areaUnderROC").evaluate(test)
