@@ -52,3 +52,16 @@ def test_score_tables_and_report_from_database(spark, tiny):
         assert rows_of(db.collect()) == rows_of(files.collect())
     assert publish.database_tag_report(spark, url=url, tag="x' OR '1'='1").count() == 0
     assert jdbc.read_table(spark, url, "AVG_SCORE").count() == loaded.where(F.col("kind") == "avg_score").count()
+
+
+def test_upsert_is_idempotent_and_order_free(spark, odd):
+    from qasieve.operators import current
+    from qasieve.sources.tables import read_table
+    posts = read_table(spark, odd, "posts")
+    want = rows_of(current.current_posts(posts).collect())
+    parts = posts.randomSplit([1.0, 1.0, 1.0], seed=3)
+    for order in ([0, 1, 2], [2, 0, 1]):
+        table = tempfile.mkdtemp(prefix="current-") + "/posts"
+        for i in order + order[:1]:
+            got = publish.merge_into_current(spark, parts[i], table, "_Id", "_LastActivityDate")
+        assert rows_of(got.collect()) == want
