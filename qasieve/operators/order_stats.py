@@ -3,12 +3,13 @@
 ``percentile_disc`` keeps every distinct value of a group in one aggregation
 buffer, and a sorted window puts a whole group in one task; either breaks
 when one group holds a third of the data.  Here the k-th smallest value is
-found digit by digit instead: a 64-bit value is split into three digits of
-22, 21 and 21 bits (order-preserving, using an arithmetic shift for the top
-digit), and each round counts rows per (group, digit) with map-side partial
+found digit by digit instead.  Values are shifted by the overall minimum and
+split into base-2^21 digits (as many as the overall span needs, at most
+three; spans beyond 62 bits use an order-preserving split of the raw 64-bit
+value).  Each round counts rows per (group, digit) with map-side partial
 aggregation, accumulates those small counts, and keeps only the rows whose
-digit holds the k-th row.  Each round's window runs over at most 2^22
-digit counts per group, whatever the group's size.
+digit holds the k-th row, so each round's window sees at most 2^22 digit
+counts per group, whatever the group's size.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_DIGITS = [("_d0", 42, None), ("_d1", 21, (1 << 21) - 1), ("_d2", 0, (1 << 21) - 1)]
+_WIDTH = 21
+_MASK = (1 << _WIDTH) - 1
 
 
 def _digit(v, shift, mask):
@@ -26,6 +28,19 @@ def _digit(v, shift, mask):
     return d.bitwiseAND(F.lit(mask)) if mask is not None else d
 
 
+def _digit_plan(df: DataFrame, value: str):
+    """(offset, digits) for the values' overall span: digits are (name, shift, mask)."""
+    lo, hi = df.agg(F.min(value), F.max(value)).first()
+    if lo is None:
+        return 0, [("_d0", 0, None)]
+    span = int(hi) - int(lo)
+    if span.bit_length() > 62:
+        return None, [("_d0", 42, None), ("_d1", 21, _MASK), ("_d2", 0, _MASK)]
+    n = max(1, -(-span.bit_length() // _WIDTH))
+    digits = [(f"_d{i}", _WIDTH * (n - 1 - i), None if i == 0 else _MASK) for i in range(n)]
+    return int(lo), digits
+
+
 def kth_smallest(df: DataFrame, keys: Sequence[str], value: str, rank: DataFrame) -> DataFrame:
     """The ``k``-th smallest ``value`` (1-based) per group.
 
@@ -34,12 +49,15 @@ def kth_smallest(df: DataFrame, keys: Sequence[str], value: str, rank: DataFrame
     out of range give no row.
     """
     keys = list(keys)
+    present = df.where(F.col(value).isNotNull())
+    offset, digits = _digit_plan(present, value)
     v = F.col(value).cast("bigint")
-    data = df.where(F.col(value).isNotNull()).select(
-        *keys, *[_digit(v, s, m).alias(n) for n, s, m in _DIGITS])
+    if offset is not None:
+        v = v - F.lit(offset)
+    data = present.select(*keys, *[_digit(v, s, m).alias(n) for n, s, m in digits])
     target = rank.select(*keys, F.col("k").cast("bigint").alias("_k"))
     chosen: list[str] = []
-    for name, _, _ in _DIGITS:
+    for name, _, _ in digits:
         counts = data.groupBy(*keys, *chosen, name).agg(F.count(F.lit(1)).alias("_n"))
         w = Window.partitionBy(*keys).orderBy(name).rowsBetween(Window.unboundedPreceding, 0)
         cum = counts.withColumn("_cum", F.sum("_n").over(w))
@@ -49,8 +67,11 @@ def kth_smallest(df: DataFrame, keys: Sequence[str], value: str, rank: DataFrame
         chosen.append(name)
         target = hit
         data = data.join(hit.select(*keys, *chosen), keys + chosen, "left_semi")
-    d0, d1, d2 = (F.col(n) for n, _, _ in _DIGITS)
-    out = F.shiftleft(d0, 42) + F.shiftleft(d1, 21) + d2
+    out = F.lit(0).cast("bigint")
+    for name, shift, _ in digits:
+        out = out + (F.shiftleft(F.col(name), shift) if shift else F.col(name))
+    if offset is not None:
+        out = out + F.lit(offset)
     return target.select(*keys, out.alias(value))
 
 

@@ -49,8 +49,16 @@ def new_snapshot_name() -> str:
 
 
 def write_snapshot(df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as the table's newest snapshot and return its folder."""
+    """Write ``df`` as the table's newest snapshot and return its folder.
+
+    A partitioned write is rebalanced on the partition columns first:
+    adaptive execution then sizes the write tasks, so a small partition value
+    gets one file while a hot one (a tag holding a third of the rows) is split
+    over several tasks instead of one.
+    """
     path = f"{table.rstrip('/')}/{new_snapshot_name()}"
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)

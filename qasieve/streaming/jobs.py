@@ -35,7 +35,15 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType,
 
 def _run(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
          output_mode: str = "append") -> None:
-    q = (stream.writeStream.outputMode(output_mode).foreachBatch(sink)
+    def cached_sink(batch: DataFrame, batch_id: int) -> None:
+        # Sinks read their batch more than once; keep it for the batch's duration.
+        batch.persist()
+        try:
+            sink(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    q = (stream.writeStream.outputMode(output_mode).foreachBatch(cached_sink)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
@@ -235,9 +243,12 @@ def run_dump_ingest(lines: DataFrame, out_root: str, checkpoint: str) -> None:
     Posts rows and its rejected lines to their own batch folders once.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        parsed = dump_xml.parse_lines(batch)
-        write_batch(dump_xml.typed_rows(parsed, "Posts", POSTS_ROWS), f"{out_root}/rows", batch_id)
-        write_batch(dump_xml.rejected_rows(parsed), f"{out_root}/quarantine", batch_id)
+        parsed = dump_xml.parse_lines(batch).persist()
+        try:
+            write_batch(dump_xml.typed_rows(parsed, "Posts", POSTS_ROWS), f"{out_root}/rows", batch_id)
+            write_batch(dump_xml.rejected_rows(parsed), f"{out_root}/quarantine", batch_id)
+        finally:
+            parsed.unpersist()
 
     _run(lines, sink, checkpoint)
 
