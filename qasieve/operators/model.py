@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from qasieve.operators.quality import low_quality
 from qasieve.schemas import ANSWER
+from qasieve.session import ensure_checkpoint_dir
 
 TEXT_FEATURES = 1 << 12
 
@@ -62,7 +63,10 @@ def train_and_score(features: DataFrame, train_fraction: float = 0.8, seed: int
     Returns ``(scores, model)``: scores carry ``_Id, _ParentId, p_low_quality,
     rule_low_quality, held_out``.
     """
-    split = features.withColumn("held_out", F.rand(seed) >= train_fraction)
+    # The features are read by the IDF fit, the optimiser and the scoring pass:
+    # materialise them once in the shared checkpoint folder.
+    ensure_checkpoint_dir(features.sparkSession)
+    split = features.withColumn("held_out", F.rand(seed) >= train_fraction).checkpoint(eager=True)
     model = build_pipeline().fit(split.where(~F.col("held_out")))
     scored = model.transform(split)
     out = scored.select("_Id", "_ParentId", F.get(vector_to_array("prob"), 1).alias("p_low_quality"),

@@ -28,9 +28,11 @@ def test_facts_job_writes_and_reruns(spark, tiny):
 def test_quality_tables_are_partitioned_by_tag(spark, tiny):
     out = tempfile.mkdtemp(prefix="quality-")
     q = publish.write_tag_quality(spark, tiny, out)
-    before = storage.read_latest(spark, out + "/avg_score")
+    before = publish.read_score_table(spark, "avg_score", out_root=out)
     assert before.count() == q.count()
-    path = storage.latest_snapshot(spark, out + "/avg_score")
+    improv = publish.read_score_table(spark, "improv", "java", out_root=out)
+    assert improv.count() == q.where((F.col("_PostTag") == "java") & F.col("improvement").isNotNull()).count()
+    path = storage.latest_snapshot(spark, out + "/score_tables") + "/kind=avg_score"
     assert any(n.startswith("_PostTag=") for n in storage.list_names(spark, path))
 
 
