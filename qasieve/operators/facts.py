@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from qasieve.functions.text import with_parsed_tags
+from qasieve.functions.text import decode_html, with_parsed_tags
 from qasieve.operators.current import current_posts, current_users
 
 FACT_POST_COLUMNS = ["_Id", "_ParentId", "_Score", "_PostTypeId", "_OwnerUserId", "_Tags",
@@ -22,6 +22,36 @@ FACT_COLUMNS = ["_Id", "_ParentId", "_Score", "_PostTypeId", "_PostTag", "_Owner
                 "_UserReputation"]
 
 
+PREPARED_POST_COLUMNS = ["_Id", "_ParentId", "_Score", "_PostTypeId", "_Title", "_Body", "_Tags",
+                         "_AcceptedAnswerId", "_AnswerCount", "_OwnerUserId"]
+
+
+def prepare_posts(posts: DataFrame, decode_text: bool = False) -> DataFrame:
+    """The ten post columns the pipeline uses, with ``_Tags`` parsed into an array.
+
+    ``decode_text`` also decodes character references in ``_Title`` and ``_Body``.
+    """
+    p = with_parsed_tags(posts.select(*PREPARED_POST_COLUMNS), "_Tags", "_Tags")
+    if decode_text:
+        p = p.withColumn("_Title", decode_html("_Title")).withColumn("_Body", decode_html("_Body"))
+    return p.select(*PREPARED_POST_COLUMNS)
+
+
+def prepare_tags(tags: DataFrame) -> DataFrame:
+    """``_Id, _TagName, _Count``."""
+    return tags.select("_Id", "_TagName", "_Count")
+
+
+def prepare_users(users: DataFrame) -> DataFrame:
+    """``_UserId, _Reputation``."""
+    return users.select(F.col("_Id").alias("_UserId"), "_Reputation")
+
+
+def row_count(df: DataFrame) -> DataFrame:
+    """One row holding the number of rows (as a table, not collected)."""
+    return df.agg(F.count(F.lit(1)).alias("rows"))
+
+
 def top_tags(tags: DataFrame, k: int = 100) -> DataFrame:
     """The k tags with the largest stored ``_Count`` (NULL last, ties by smaller ``_Id``).
 

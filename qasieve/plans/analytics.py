@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qasieve.operators import approx, current, graph, model, quality, similarity
-from qasieve.plans.core import post_facts
+from qasieve.plans.core import staged_facts
 from qasieve.sources.tables import read_table
 
 
@@ -30,7 +30,7 @@ def related_question_rank(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _answers_with_owner(spark, root):
-    return quality.answers_by_tag(post_facts(spark, root), carry=("_OwnerUserId",))
+    return quality.answers_by_tag(staged_facts(spark, root), carry=("_OwnerUserId",))
 
 
 def approx_distinct_answerers_by_tag(spark: SparkSession, root: str) -> DataFrame:
@@ -40,7 +40,7 @@ def approx_distinct_answerers_by_tag(spark: SparkSession, root: str) -> DataFram
 
 def approx_answer_score_quantiles_by_tag(spark: SparkSession, root: str) -> DataFrame:
     """Approximate answer score percentiles per top tag."""
-    return approx.score_quantiles(quality.answers_by_tag(post_facts(spark, root)))
+    return approx.score_quantiles(quality.answers_by_tag(staged_facts(spark, root)))
 
 
 def approx_heavy_tags(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from qasieve.functions.text import decode_html, with_parsed_tags
 from qasieve.operators import current, facts, quality, reports
+from qasieve.session import ensure_checkpoint_dir
 from qasieve.sources.tables import read_table
 
 QUESTION_BASE = "https://forum.example.net/questions/"
@@ -75,9 +76,21 @@ def tag_slice(spark: SparkSession, root: str, tag: str = reports.DEFAULT_TAG) ->
     return facts.tag_slice(post_facts(spark, root), tag)
 
 
+def staged_facts(spark: SparkSession, root: str) -> DataFrame:
+    """The facts, materialised once in the shared checkpoint folder.
+
+    Answer-side and question-side reads of the facts would otherwise each
+    repeat the posts scan, the version shuffle, the tag decoding and the
+    users join; the checkpoint also ends the lineage, so a lost executor
+    re-reads the facts instead of recomputing them.
+    """
+    ensure_checkpoint_dir(spark)
+    return post_facts(spark, root).checkpoint(eager=True)
+
+
 def answers_by_tag(spark: SparkSession, root: str) -> DataFrame:
     """Each answer fact with the distinct top tags of its question."""
-    return quality.answers_by_tag(post_facts(spark, root))
+    return quality.answers_by_tag(staged_facts(spark, root))
 
 
 def avg_score_before(spark: SparkSession, root: str) -> DataFrame:

@@ -48,17 +48,21 @@ def new_snapshot_name() -> str:
     return f"{SNAPSHOT_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
-def write_snapshot(df: DataFrame, table: str, partition_by: list[str] | None = None) -> str:
+def write_snapshot(df: DataFrame, table: str, partition_by: list[str] | None = None,
+                   sort_by: list[str] | None = None) -> str:
     """Write ``df`` as the table's newest snapshot and return its folder.
 
     A partitioned write is rebalanced on the partition columns first:
     adaptive execution then sizes the write tasks, so a small partition value
     gets one file while a hot one (a tag holding a third of the rows) is split
-    over several tasks instead of one.
+    over several tasks instead of one.  ``sort_by`` orders rows inside each
+    file, so Parquet row-group statistics can skip them on a filter.
     """
     path = f"{table.rstrip('/')}/{new_snapshot_name()}"
     if partition_by:
         df = df.hint("rebalance", *partition_by)
+    if sort_by:
+        df = df.sortWithinPartitions(*(partition_by or []), *sort_by)
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -98,3 +102,23 @@ def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None)
         w = w.partitionBy(*partition_by)
     w.parquet(path)
     return True
+
+
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
+                partition_by: list[str] | None = None) -> None:
+    """Write ``df`` as Parquet at ``path`` with an explicit save mode.
+
+    ``append`` adds files next to earlier ones, so running an appending job
+    twice stores its rows twice; jobs that must replace their output use
+    :func:`write_snapshot` instead.
+    """
+    w = df.write.mode(mode)
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
+
+
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write an intermediate result to a fresh ``path`` and continue from the written copy."""
+    write_table(df, path, mode="errorifexists")
+    return df.sparkSession.read.parquet(path)

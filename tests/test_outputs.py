@@ -32,7 +32,7 @@ def test_quality_tables_are_partitioned_by_tag(spark, tiny):
     assert before.count() == q.count()
     improv = publish.read_score_table(spark, "improv", "java", out_root=out)
     assert improv.count() == q.where((F.col("_PostTag") == "java") & F.col("improvement").isNotNull()).count()
-    path = storage.latest_snapshot(spark, out + "/score_tables") + "/kind=avg_score"
+    path = storage.latest_snapshot(spark, out + "/score_tables")
     assert any(n.startswith("_PostTag=") for n in storage.list_names(spark, path))
 
 
