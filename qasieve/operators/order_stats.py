@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from qasieve.session import ensure_checkpoint_dir
+
 _WIDTH = 21
 _MASK = (1 << _WIDTH) - 1
 
@@ -49,7 +51,9 @@ def kth_smallest(df: DataFrame, keys: Sequence[str], value: str, rank: DataFrame
     out of range give no row.
     """
     keys = list(keys)
-    present = df.where(F.col(value).isNotNull())
+    # Several passes read the input: materialise its (keys, value) projection once.
+    ensure_checkpoint_dir(df.sparkSession)
+    present = df.where(F.col(value).isNotNull()).select(*keys, value).checkpoint(eager=True)
     offset, digits = _digit_plan(present, value)
     v = F.col(value).cast("bigint")
     if offset is not None:

@@ -15,6 +15,7 @@ from qasieve.operators.facts import top_tag_names, top_tags, with_tag_arrays
 from qasieve.operators.order_stats import lower_median
 from qasieve.operators.quality import low_quality
 from qasieve.schemas import ANSWER, QUESTION
+from qasieve.session import ensure_checkpoint_dir
 
 
 def distinct_post_tags(cur_posts: DataFrame) -> DataFrame:
@@ -140,7 +141,9 @@ def answer_latency_by_tag(cur_posts: DataFrame, tags: DataFrame, k: int = 100) -
     micros = F.unix_micros("_first") - F.unix_micros("_CreationDate")
     # Whole seconds, fractions truncated toward zero (also for negative waits).
     secs = F.when(micros >= 0, F.floor(micros / 1_000_000)).otherwise(-F.floor(-micros / 1_000_000))
-    wait = j.select("tag", secs.cast("bigint").alias("wait"))
+    ensure_checkpoint_dir(cur_posts.sparkSession)
+    # The counts and the exact median both read the waits: compute them once.
+    wait = j.select("tag", secs.cast("bigint").alias("wait")).checkpoint(eager=True)
     stats = wait.groupBy("tag").agg(F.count(F.lit(1)).alias("answered"), F.avg("wait").alias("mean_wait"))
     med = lower_median(wait, ["tag"], "wait").withColumnRenamed("wait", "median_wait")
     return stats.join(med, "tag", "inner").select("tag", "answered", "median_wait", "mean_wait")
