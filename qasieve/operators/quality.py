@@ -127,3 +127,20 @@ def reputation_band_scores(answers: DataFrame) -> DataFrame:
         F.avg("_Score").alias("avg_score"),
         F.count(F.when(F.col("_Score") <= 0, F.lit(1))).alias("low_score"),
     )
+
+
+def tag_quality_trend(quality: DataFrame, questions: DataFrame) -> DataFrame:
+    """Per tag and month of question creation: how much cleaning removes and gains.
+
+    ``questions`` carries ``_Id`` and ``_CreationDate`` of current questions;
+    it is joined one-to-one to the per-question quality rows.
+    """
+    q = questions.select(F.col("_Id").alias("_QId"), F.trunc("_CreationDate", "month").alias("month"))
+    j = quality.join(q, F.col("_ParentId") == F.col("_QId"), "inner")
+    g = j.groupBy("_PostTag", "month").agg(
+        F.count(F.lit(1)).alias("questions"), F.sum("answers").alias("answers"),
+        F.sum("removed").alias("removed"), F.count("improvement").alias("improved"),
+        F.avg("improvement").alias("mean_improvement"))
+    return g.select("_PostTag", "month", "questions", "answers", "removed",
+                    (F.col("removed") / F.col("answers")).alias("removed_share"),
+                    "improved", "mean_improvement")

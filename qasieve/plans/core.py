@@ -162,3 +162,15 @@ def tag_report(spark: SparkSession, root: str, tag: str = reports.DEFAULT_TAG,
                base: str = QUESTION_BASE) -> DataFrame:
     """Dashboard rows of one tag: series Before, After and Posts, with links."""
     return reports.tag_report(tag_quality(spark, root), tag, base)
+
+
+def cleanup_candidates_by_tag(spark: SparkSession, root: str, base: str = QUESTION_BASE) -> DataFrame:
+    """For every top tag, the seven questions gaining most from cleaning, with links."""
+    return reports.cleanup_candidates_by_tag(score_improvement(spark, root), base=base)
+
+
+def tag_quality_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per top tag and question-creation month: removed share and mean improvement."""
+    questions = _cur_posts(spark, root, ["_Id", "_PostTypeId", "_CreationDate", "_LastActivityDate"]).where(
+        F.col("_PostTypeId") == 1)
+    return quality.tag_quality_trend(tag_quality(spark, root), questions)

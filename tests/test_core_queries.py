@@ -33,6 +33,8 @@ QUERIES = {
     "tag_report": core.tag_report,
     "tag_quality_summary": core.tag_quality_summary,
     "reputation_band_scores": core.reputation_band_scores,
+    "cleanup_candidates_by_tag": core.cleanup_candidates_by_tag,
+    "tag_quality_trend": core.tag_quality_trend,
 }
 
 
@@ -41,6 +43,7 @@ def test_matches_statement_on_odd_rows(spark, odd, name):
     assert_same(QUERIES[name](spark, odd), odd, statement(name))
 
 
-@pytest.mark.parametrize("name", ["post_facts", "tag_quality_tables", "tag_report"])
+@pytest.mark.parametrize("name", ["post_facts", "tag_quality_tables", "tag_report",
+                                  "cleanup_candidates_by_tag"])
 def test_matches_statement_at_sf001(spark, sf001, name):
     assert_same(QUERIES[name](spark, sf001), sf001, statement(name))
