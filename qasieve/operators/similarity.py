@@ -3,9 +3,9 @@
 Each answer's word set gets ``BANDS * ROWS`` MinHash values (64-bit hashes
 of the words under different seeds, minimum per seed).  Two answers to the
 same question become candidates when all hashes of some band agree; the
-candidates' exact Jaccard index then decides.  With 10 bands of 5 rows a
-pair with similarity 0.9 is missed with probability (1 - 0.9^5)^10, about
-1e-4, and pairs below the threshold are never reported because every
+candidates' exact Jaccard index then decides.  With 8 bands of 4 rows a
+pair with similarity 0.9 is missed with probability (1 - 0.9^4)^8, about
+2e-4, and pairs below the threshold are never reported because every
 reported similarity is exact.  Candidate generation joins on
 (question, band, band hash), so work grows with answers that really look
 alike, not with all pairs under a question.
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from qasieve.functions.text import word_set
 from qasieve.schemas import ANSWER
 
-BANDS = 10
-ROWS = 5
+BANDS = 8
+ROWS = 4
 THRESHOLD = 0.9
 
 

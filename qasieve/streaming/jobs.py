@@ -177,10 +177,14 @@ def run_tag_answer_scores(posts: DataFrame, tags: DataFrame, users: DataFrame, o
         related = log.join(touched.withColumnRenamed("_ParentId", "_Id"), "_Id", "left_semi").unionByName(
             log.join(touched, "_ParentId", "left_semi"))
         cur = current.current_posts(related, facts.FACT_POST_COLUMNS)
-        f = facts.with_reputation(facts.tagged_posts(cur, tags, k), cur_users)
-        scores = quality.avg_score_before(quality.answers_by_tag(f)).join(touched, "_ParentId", "left_semi")
-        write_batch(_with_marker(scores.select("_ParentId", "_PostTag", "_avgscore"), touched),
-                    f"{out_root}/scores", batch_id)
+        # The facts are read on the answer side and the question side.
+        f = facts.with_reputation(facts.tagged_posts(cur, tags, k), cur_users).persist()
+        try:
+            scores = quality.avg_score_before(quality.answers_by_tag(f)).join(touched, "_ParentId", "left_semi")
+            write_batch(_with_marker(scores.select("_ParentId", "_PostTag", "_avgscore"), touched),
+                        f"{out_root}/scores", batch_id)
+        finally:
+            f.unpersist()
 
     _run(posts, sink, checkpoint)
 
@@ -210,10 +214,13 @@ def run_posts_quarantine(posts: DataFrame, users: DataFrame, out_root: str, chec
         new_q = batch.where(F.col("_PostTypeId") == QUESTION).select(F.col("_Id").alias("_ParentId")).distinct()
         orphans = log.join(new_q, "_ParentId", "left_semi").select(*key)
         touched = own.unionByName(orphans).distinct()
-        found = validation.posts_quarantine(log, users).join(touched, key, "left_semi")
-        write_batch(_with_marker(found, touched), f"{out_root}/quarantine", batch_id)
-        clean = batch.join(found.select(*key), key, "left_anti").dropDuplicates(key)
-        write_batch(clean, f"{out_root}/clean", batch_id)
+        found = validation.posts_quarantine(log, users).join(touched, key, "left_semi").persist()
+        try:
+            write_batch(_with_marker(found, touched), f"{out_root}/quarantine", batch_id)
+            clean = batch.join(found.select(*key), key, "left_anti").dropDuplicates(key)
+            write_batch(clean, f"{out_root}/clean", batch_id)
+        finally:
+            found.unpersist()
 
     _run(posts, sink, checkpoint)
 
