@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from qasieve.functions.dates import utc_month
 from qasieve.schemas import ANSWER
 
 MAX_SCORE = 0
@@ -135,7 +136,7 @@ def tag_quality_trend(quality: DataFrame, questions: DataFrame) -> DataFrame:
     ``questions`` carries ``_Id`` and ``_CreationDate`` of current questions;
     it is joined one-to-one to the per-question quality rows.
     """
-    q = questions.select(F.col("_Id").alias("_QId"), F.trunc("_CreationDate", "month").alias("month"))
+    q = questions.select(F.col("_Id").alias("_QId"), utc_month("_CreationDate").alias("month"))
     j = quality.join(q, F.col("_ParentId") == F.col("_QId"), "inner")
     g = j.groupBy("_PostTag", "month").agg(
         F.count(F.lit(1)).alias("questions"), F.sum("answers").alias("answers"),

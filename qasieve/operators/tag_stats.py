@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from qasieve.functions.dates import utc_month
 from qasieve.operators.facts import top_tag_names, top_tags, with_tag_arrays
 from qasieve.operators.order_stats import lower_median
 from qasieve.operators.quality import low_quality
@@ -150,7 +151,7 @@ def answer_latency_by_tag(cur_posts: DataFrame, tags: DataFrame, k: int = 100) -
 
 
 def _month(c: str):
-    return F.trunc(F.col(c), "month")
+    return utc_month(c)
 
 
 def monthly_tag_activity(cur_posts: DataFrame, tags: DataFrame, k: int = 100) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from qasieve import schemas
+from qasieve.functions.dates import utc_date
 from qasieve.functions.text import with_parsed_tags
 from qasieve.operators import current, facts, quality, validation
 from qasieve.operators.facts import FACT_COLUMNS
@@ -78,11 +79,6 @@ DAILY = T.StructType([T.StructField("tag", T.StringType()), T.StructField("day",
                       T.StructField("questions", T.LongType())])
 
 
-def utc_day(ts) -> "F.Column":
-    """The UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
-
-
 def run_daily_tag_questions(posts: DataFrame, out_root: str, checkpoint: str) -> None:
     """Count distinct questions per tag and UTC creation day as posts arrive.
 
@@ -93,7 +89,7 @@ def run_daily_tag_questions(posts: DataFrame, out_root: str, checkpoint: str) ->
     """
     q = with_parsed_tags(posts.where(F.col("_PostTypeId") == QUESTION).select("_Id", "_Tags", "_CreationDate"))
     rows = q.select(F.explode(F.array_distinct("tags")).alias("tag"),
-                    utc_day(F.col("_CreationDate")).alias("day"), "_Id")
+                    utc_date("_CreationDate").alias("day"), "_Id")
     counts = rows.dropDuplicates(["tag", "day", "_Id"]).groupBy("tag", "day").agg(
         F.count(F.lit(1)).alias("questions"))
 

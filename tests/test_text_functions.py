@@ -56,3 +56,19 @@ def test_decoding_is_vectorised_once_per_row(spark, tiny):
     plan = core.post_facts(spark, tiny)._jdf.queryExecution().executedPlan().toString()
     evals = [line for line in plan.splitlines() if "ArrowEvalPython" in line]
     assert len(evals) == 1 and evals[0].count("_unescape_series") == 1
+
+
+def test_dates_are_utc_in_any_session_zone(spark):
+    import datetime as dt
+    from qasieve.functions.dates import local_to_utc_timestamp, utc_date, utc_month
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        df = spark.createDataFrame([("2010-03-31T23:30:00.000",)], "s string").select(
+            local_to_utc_timestamp(F.col("s")).alias("t"))
+        row = df.select(utc_date("t").alias("d"), utc_month("t").alias("m"),
+                        F.unix_micros("t").alias("us")).first()
+        assert row["d"] == dt.date(2010, 3, 31) and row["m"] == dt.date(2010, 3, 1)
+        assert row["us"] == int(dt.datetime(2010, 3, 31, 23, 30, tzinfo=dt.timezone.utc).timestamp() * 1e6)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
