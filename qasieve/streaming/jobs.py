@@ -20,8 +20,8 @@ from qasieve.functions.text import with_parsed_tags
 from qasieve.operators import current, facts, quality, validation
 from qasieve.operators.facts import FACT_COLUMNS
 from qasieve.schemas import ANSWER, QUESTION
-from qasieve.sources import dump_xml
-from qasieve.streaming.batches import (BATCH_COLUMN, latest_by_batch, read_batches,
+from qasieve.sources import dump_xml, storage
+from qasieve.streaming.batches import (BATCH_COLUMN, batch_path, latest_by_batch, read_batches,
                                        stream_source_path, write_batch)
 
 
@@ -35,8 +35,11 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def _run(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
-         output_mode: str = "append") -> None:
+         output_mode: str = "append", cache_batch: bool = True) -> None:
     def cached_sink(batch: DataFrame, batch_id: int) -> None:
+        if not cache_batch:
+            sink(batch, batch_id)
+            return
         # Sinks read their batch more than once; keep it for the batch's duration.
         batch.persist()
         try:
@@ -96,7 +99,7 @@ def run_daily_tag_questions(posts: DataFrame, out_root: str, checkpoint: str) ->
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out_root}/counts", batch_id)
 
-    _run(counts, sink, checkpoint, output_mode="update")
+    _run(counts, sink, checkpoint, output_mode="update", cache_batch=False)
 
 
 def read_daily_tag_questions(spark: SparkSession, out_root: str) -> DataFrame:
@@ -126,20 +129,32 @@ def run_post_facts(posts: DataFrame, tags: DataFrame, users: DataFrame, out_root
                    checkpoint: str, k: int = 100) -> None:
     """Keep the facts table current as posts arrive.
 
-    Each micro-batch is appended to the posts log; the facts of the posts it
-    touches are rebuilt from their latest versions (tags and users are read
-    whole) and replace those posts' earlier facts.
+    A stateful streaming aggregation keeps, per post, its latest version of
+    the seven columns the facts need (no bodies), and in update mode emits
+    that latest version for every post the micro-batch touched; an older
+    version arriving late re-emits the unchanged latest one.  The sink builds
+    those posts' facts (tags and users are read whole) and replaces their
+    earlier facts, so each micro-batch costs work in proportion to its own
+    size, not to the history.
     """
     cur_users = current.current_users(users, ["_Id", "_Reputation", "_LastAccessDate"])
+    cols = [c for c in facts.FACT_POST_COLUMNS if c != "_Id"]
+    latest = (posts.select(*facts.FACT_POST_COLUMNS).groupBy("_Id")
+              .agg(F.max_by(F.struct(*cols), F.col(current.POSTS_VERSION)).alias("_v"))
+              .select("_Id", *[F.col(f"_v.{c}").alias(c) for c in cols]))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        log = _append_log(batch, f"{out_root}/posts", batch_id)
-        touched = batch.select("_Id").distinct()
-        cur = current.current_posts(log.join(touched, "_Id", "left_semi"), facts.FACT_POST_COLUMNS)
-        rows = facts.with_reputation(facts.tagged_posts(cur, tags, k), cur_users)
-        write_batch(_with_marker(rows, touched), f"{out_root}/facts", batch_id)
-
-    _run(posts, sink, checkpoint)
+        # The batch's latest versions are written once (seven narrow columns)
+        # and the facts are built from that copy.
+        path = batch_path(f"{out_root}/latest", batch_id)
+        storage.write_once(batch, path)
+        touched = batch.sparkSession.read.parquet(path)
+        rows = facts.with_reputation(facts.tagged_posts(touched, tags, k), cur_users)
+        write_batch(_with_marker(rows, touched.select("_Id")), f"{out_root}/facts", batch_id)
+
+    # The sink reads its batch once (the write below); caching an aggregated
+    # micro-batch would only hold state-store output in memory.
+    _run(latest, sink, checkpoint, output_mode="update", cache_batch=False)
 
 
 def read_post_facts(spark: SparkSession, out_root: str) -> DataFrame:
