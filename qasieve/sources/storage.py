@@ -88,22 +88,47 @@ def read_latest(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+ATTEMPT_PREFIX = "attempt="
+
+
+def committed_attempt(spark: SparkSession, path: str) -> str | None:
+    """The committed attempt folder below ``path`` (see :func:`write_once`), or None."""
+    names = sorted(n for n in list_names(spark, path) if n.startswith(ATTEMPT_PREFIX))
+    for name in names:
+        candidate = f"{path.rstrip('/')}/{name}"
+        if committed(spark, candidate):
+            return candidate
+    return None
+
+
 def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> bool:
-    """Write ``df`` to ``path`` unless an earlier attempt of the same run committed it.
+    """Write ``df`` below ``path`` unless an earlier attempt already committed it.
 
-    Returns True when it wrote.  An uncommitted folder at ``path`` can only
-    be a crashed attempt of this same run (run folders are unique), so it is
-    replaced.
+    Each attempt writes its own ``attempt=<time>-<id>`` folder through Spark's
+    commit protocol, so an attempt cut short leaves an uncommitted folder
+    that readers ignore and nothing is ever deleted or overwritten.  Returns
+    True when it wrote.  Read the result with :func:`read_once`.
     """
-    if committed(df.sparkSession, path):
+    spark = df.sparkSession
+    if committed_attempt(spark, path) is not None:
         return False
-    w = df.write.mode("overwrite")
+    attempt = f"{path.rstrip('/')}/{ATTEMPT_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    w.parquet(attempt)
     return True
 
 
+def read_once(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read what :func:`write_once` committed at ``path``."""
+    attempt = committed_attempt(spark, path)
+    if attempt is None:
+        raise FileNotFoundError(f"nothing committed below {path}")
+    r = spark.read if schema is None else spark.read.schema(schema)
+    return r.parquet(attempt)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> None:
     """Write ``df`` as Parquet at ``path`` with an explicit save mode.

@@ -22,13 +22,20 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """All committed batch folders as one table, with the batch number in ``_batch``."""
-    names = [n for n in storage.list_names(spark, root) if n.startswith(BATCH_COLUMN + "=")]
-    paths = [f"{root.rstrip('/')}/{n}" for n in sorted(names) if storage.committed(spark, f"{root}/{n}")]
+    names = sorted(n for n in storage.list_names(spark, root) if n.startswith(BATCH_COLUMN + "="))
     full = StructType(list(schema.fields) + [StructField(BATCH_COLUMN, LongType())])
-    if not paths:
+    parts = []
+    for name in names:
+        attempt = storage.committed_attempt(spark, f"{root.rstrip('/')}/{name}")
+        if attempt is not None:
+            parts.append(spark.read.schema(schema).parquet(attempt).withColumn(
+                BATCH_COLUMN, F.lit(int(name.split("=", 1)[1])).cast("bigint")))
+    if not parts:
         return spark.createDataFrame([], full)
-    return (spark.read.schema(schema).option("basePath", root).parquet(*paths)
-            .withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("bigint")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def latest_by_batch(df: DataFrame, key: list[str]) -> DataFrame:

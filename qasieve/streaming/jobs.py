@@ -148,7 +148,7 @@ def run_post_facts(posts: DataFrame, tags: DataFrame, users: DataFrame, out_root
         # and the facts are built from that copy.
         path = batch_path(f"{out_root}/latest", batch_id)
         storage.write_once(batch, path)
-        touched = batch.sparkSession.read.parquet(path)
+        touched = storage.read_once(batch.sparkSession, path)
         rows = facts.with_reputation(facts.tagged_posts(touched, tags, k), cur_users)
         write_batch(_with_marker(rows, touched.select("_Id")), f"{out_root}/facts", batch_id)
 

@@ -67,3 +67,15 @@ def test_upsert_is_idempotent_and_order_free(spark, odd):
         for i in order + order[:1]:
             got = publish.merge_into_current(spark, parts[i], table, "_Id", "_LastActivityDate")
         assert rows_of(got.collect()) == want
+
+
+def test_an_interrupted_attempt_is_ignored_not_deleted(spark):
+    import os
+    base = tempfile.mkdtemp(prefix="once-") + "/part"
+    # A folder left by an attempt that never committed (no _SUCCESS marker).
+    os.makedirs(base + "/attempt=000000000000001-dead")
+    open(base + "/attempt=000000000000001-dead/part-0.parquet", "wb").close()
+    assert storage.write_once(spark.range(3), base)
+    assert not storage.write_once(spark.range(9), base)
+    assert storage.read_once(spark, base).count() == 3
+    assert os.path.exists(base + "/attempt=000000000000001-dead/part-0.parquet")
