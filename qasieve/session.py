@@ -18,6 +18,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Post bodies reach ~100k characters: bound the rows per Arrow batch sent
+    # to the entity decoder so one batch stays a few hundred MB at most.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
     "spark.sql.files.maxPartitionBytes": "128MB",
     "spark.ui.enabled": "false",
     # Streaming deduplication state grows with the number of post versions:
