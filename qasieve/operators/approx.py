@@ -41,11 +41,12 @@ def heavy_tags(cur_posts: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """Tags carried by at least ``share`` of the posts that carry any tag.
 
     One pass over the distinct (post, tag) pairs counts posts per tag with a
-    partial aggregate; the number of tagged posts comes from the same pass as
-    a scalar subquery, so the threshold needs no driver round trip.  Counts
-    are exact, so the estimate is the count itself.
+    partial aggregate.  The number of tagged posts is a scalar subquery over
+    the packed strings (a non-empty string always parses to at least one
+    tag), so it needs no decoding and no driver round trip.  Counts are
+    exact, so the estimate is the count itself.
     """
     pairs = distinct_post_tags(cur_posts)
     counts = pairs.groupBy("tag").agg(F.count(F.lit(1)).cast("double").alias("posts"))
-    tagged = pairs.agg(F.countDistinct("_PostId")).scalar()
+    tagged = cur_posts.agg(F.count(F.when(F.col("_Tags") != "", 1))).scalar()
     return counts.where(F.col("posts") >= F.lit(share) * tagged)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from qasieve.functions.text import word_set
 from qasieve.schemas import ANSWER
+from qasieve.session import ensure_checkpoint_dir
 
 BANDS = 8
 ROWS = 4
@@ -41,7 +42,10 @@ def near_duplicate_answers(cur_posts: DataFrame, threshold: float = THRESHOLD,
     a = cur_posts.where((F.col("_PostTypeId") == ANSWER) & F.col("_Body").isNotNull()
                         & F.col("_ParentId").isNotNull())
     a = a.select("_Id", "_ParentId", word_set("_Body").alias("words"))
-    a = a.where(F.size("words") > 0)
+    # Signatures, candidates and the exact check all read the word sets:
+    # materialise them once instead of re-reading and re-deduplicating bodies.
+    ensure_checkpoint_dir(cur_posts.sparkSession)
+    a = a.where(F.size("words") > 0).checkpoint(eager=True)
     sig = minhash_signatures(a, "_Id", "words", bands * rows)
     band_keys = F.array(*[F.xxhash64(F.lit(b), *[F.col(f"m{b * rows + r}") for r in range(rows)])
                           for b in range(bands)])

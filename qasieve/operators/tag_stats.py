@@ -156,7 +156,9 @@ def _month(c: str):
 
 def monthly_tag_activity(cur_posts: DataFrame, tags: DataFrame, k: int = 100) -> DataFrame:
     """Per top tag and month: questions, answers to its questions, mean answer score."""
-    qt = question_top_tags(cur_posts, tags, k, carry=("_CreationDate",))
+    # Question rows and the answers' tag lookup both read the question tags.
+    ensure_checkpoint_dir(cur_posts.sparkSession)
+    qt = question_top_tags(cur_posts, tags, k, carry=("_CreationDate",)).checkpoint(eager=True)
     q_rows = qt.select("tag", _month("_CreationDate").alias("month"), F.lit(1).alias("q"),
                        F.lit(None).cast("bigint").alias("score"))
     a = _answers(cur_posts).select(F.col("_ParentId").alias("_QId"), "_CreationDate", "_Score")

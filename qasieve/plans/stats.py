@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from qasieve.operators import current, facts, quality, tag_stats, validation
 from qasieve.plans.core import answers_by_tag
+from qasieve.session import ensure_checkpoint_dir
 from qasieve.sources.tables import read_table
 
 QA_COLUMNS = ["_Id", "_PostTypeId", "_ParentId", "_AcceptedAnswerId", "_CreationDate", "_Score",
@@ -16,6 +17,16 @@ def _cur(spark, root, cols=QA_COLUMNS):
     return current.current_posts(read_table(spark, root, "posts"), cols)
 
 
+def _cur_staged(spark, root, cols=QA_COLUMNS):
+    """Current posts (narrow columns) materialised once for queries that read them on several sides.
+
+    Without it each side repeats the posts scan and the version shuffle,
+    because the sides prune different columns and Spark cannot share them.
+    """
+    ensure_checkpoint_dir(spark)
+    return _cur(spark, root, cols).checkpoint(eager=True)
+
+
 def _users(spark, root):
     return current.current_users(read_table(spark, root, "users"), ["_Id", "_Reputation", "_LastAccessDate"])
 
@@ -49,12 +60,12 @@ def tag_usage_top(spark: SparkSession, root: str) -> DataFrame:
 
 def question_answer_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per question: answers present and stored-figure checks."""
-    return tag_stats.question_answer_stats(_cur(spark, root))
+    return tag_stats.question_answer_stats(_cur_staged(spark, root))
 
 
 def accepted_answer_removed(spark: SparkSession, root: str) -> DataFrame:
     """Questions whose accepted answer the cleaning rule would remove."""
-    return tag_stats.accepted_answer_removed(_cur(spark, root), _users(spark, root))
+    return tag_stats.accepted_answer_removed(_cur_staged(spark, root), _users(spark, root))
 
 
 def user_cleanup_impact(spark: SparkSession, root: str) -> DataFrame:
@@ -64,17 +75,17 @@ def user_cleanup_impact(spark: SparkSession, root: str) -> DataFrame:
 
 def unanswered_by_tag(spark: SparkSession, root: str) -> DataFrame:
     """Per top tag: questions without an answer present."""
-    return tag_stats.unanswered_by_tag(_cur(spark, root), read_table(spark, root, "tags"))
+    return tag_stats.unanswered_by_tag(_cur_staged(spark, root), read_table(spark, root, "tags"))
 
 
 def answer_latency_by_tag(spark: SparkSession, root: str) -> DataFrame:
     """Per top tag: how long questions wait for their first answer."""
-    return tag_stats.answer_latency_by_tag(_cur(spark, root), read_table(spark, root, "tags"))
+    return tag_stats.answer_latency_by_tag(_cur_staged(spark, root), read_table(spark, root, "tags"))
 
 
 def monthly_tag_activity(spark: SparkSession, root: str) -> DataFrame:
     """Monthly questions and answers per top tag."""
-    return tag_stats.monthly_tag_activity(_cur(spark, root), read_table(spark, root, "tags"))
+    return tag_stats.monthly_tag_activity(_cur_staged(spark, root), read_table(spark, root, "tags"))
 
 
 def tag_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
