@@ -109,9 +109,21 @@ def read_daily_tag_questions(spark: SparkSession, out_root: str) -> DataFrame:
 
 # Recomputed results keyed by post -------------------------------------------------
 
-def _append_log(batch: DataFrame, log: str, batch_id: int) -> DataFrame:
-    write_batch(batch, log, batch_id)
-    return read_batches(batch.sparkSession, log, schemas.POSTS).drop(BATCH_COLUMN)
+def _narrow(columns: list[str]) -> T.StructType:
+    fields = {f.name: f for f in schemas.POSTS.fields}
+    return T.StructType([fields[c] for c in columns])
+
+
+# What the recomputing streams keep of each post version (never the bodies).
+SCORE_LOG = _narrow(facts.FACT_POST_COLUMNS)
+CHECK_LOG = _narrow(["_Id", "_PostTypeId", "_ParentId", "_CreationDate", "_OwnerUserId",
+                     "_LastActivityDate", "_Tags"])
+
+
+def _append_log(batch: DataFrame, log: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    """Append the batch's versions (only ``schema``'s columns) and return the whole log."""
+    write_batch(batch.select(*schema.fieldNames()), log, batch_id)
+    return read_batches(batch.sparkSession, log, schema).drop(BATCH_COLUMN)
 
 
 def _with_marker(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -179,7 +191,7 @@ def run_tag_answer_scores(posts: DataFrame, tags: DataFrame, users: DataFrame, o
     cur_users = current.current_users(users, ["_Id", "_Reputation", "_LastAccessDate"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        log = _append_log(batch, f"{out_root}/posts", batch_id)
+        log = _append_log(batch, f"{out_root}/posts", batch_id, SCORE_LOG)
         ids = batch.select("_Id").distinct()
         versions = log.join(ids, "_Id", "left_semi")
         touched = (versions.where(F.col("_PostTypeId") == QUESTION).select(F.col("_Id").alias("_ParentId"))
@@ -219,7 +231,7 @@ def run_posts_quarantine(posts: DataFrame, users: DataFrame, out_root: str, chec
     of the batch are passed on to the current posts log.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        log = _append_log(batch, f"{out_root}/posts", batch_id)
+        log = _append_log(batch, f"{out_root}/posts", batch_id, CHECK_LOG)
         key = ["_Id", "_LastActivityDate"]
         own = batch.select(*key).distinct()
         new_q = batch.where(F.col("_PostTypeId") == QUESTION).select(F.col("_Id").alias("_ParentId")).distinct()
