@@ -1,13 +1,15 @@
 """Link-graph analytics: duplicate clusters and question importance.
 
 Both are iterative DataFrame jobs.  Each round is a handful of joins and
-aggregations over the edge list; every few rounds the working set is
-checkpointed to the shared folder (``spark.checkpoint.dir``) so lineage
-stays short and a lost executor recomputes one round, not the whole history.
+aggregations over the edge list, and its result is checkpointed to the
+shared folder (``spark.checkpoint.dir``), so every round's plan stays the
+same size and a lost executor recomputes one round, not the whole history.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,6 @@ DUPLICATE = 3
 
 
 def _log_rounds(what: str, rounds: int) -> None:
-    import logging
     logging.getLogger("qasieve").info("%s converged after %d rounds", what, rounds)
 
 
