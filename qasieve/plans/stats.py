@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from qasieve.operators import current, facts, quality, tag_stats, validation
-from qasieve.plans.core import answers_by_tag
+from qasieve.operators import current, facts, tag_stats, validation
 from qasieve.session import ensure_checkpoint_dir
 from qasieve.sources.tables import read_table
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from qasieve import schemas
 from qasieve.session import scratch_path
 from qasieve.sources.tables import read_table
-from qasieve.streaming import jobs
+from qasieve.streaming import answer_scores, jobs
 
 
 def _posts(spark, root):
@@ -41,9 +41,9 @@ def post_facts_stream(spark: SparkSession, root: str) -> DataFrame:
 def stream_tag_answer_scores(spark: SparkSession, root: str) -> DataFrame:
     """Per top tag and question, the mean answer score kept current."""
     out = scratch_path(spark, "stream-scores")
-    jobs.run_tag_answer_scores(_posts(spark, root), read_table(spark, root, "tags"),
-                               read_table(spark, root, "users"), out, out + "/_checkpoint")
-    return jobs.read_tag_answer_scores(spark, out)
+    answer_scores.run_answer_scores(_posts(spark, root), read_table(spark, root, "tags"),
+                                    read_table(spark, root, "users"), out)
+    return answer_scores.read_answer_scores(spark, out)
 
 
 def stream_posts_quarantine(spark: SparkSession, root: str) -> DataFrame:

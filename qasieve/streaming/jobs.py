@@ -17,9 +17,9 @@ from pyspark.sql import types as T
 from qasieve import schemas
 from qasieve.functions.dates import utc_date
 from qasieve.functions.text import with_parsed_tags
-from qasieve.operators import current, facts, quality, validation
+from qasieve.operators import current, facts, validation
 from qasieve.operators.facts import FACT_COLUMNS
-from qasieve.schemas import ANSWER, QUESTION
+from qasieve.schemas import QUESTION
 from qasieve.sources import dump_xml, storage
 from qasieve.streaming.batches import (BATCH_COLUMN, batch_path, latest_by_batch, read_batches,
                                        stream_source_path, write_batch)
@@ -175,49 +175,6 @@ def read_post_facts(spark: SparkSession, out_root: str) -> DataFrame:
     return rows.where(~F.col("_marker")).select(*FACT_COLUMNS)
 
 
-SCORES_OUT = T.StructType([T.StructField("_ParentId", T.LongType()), T.StructField("_PostTag", T.StringType()),
-                           T.StructField("_avgscore", T.DoubleType()), T.StructField("_marker", T.BooleanType())])
-
-
-def run_tag_answer_scores(posts: DataFrame, tags: DataFrame, users: DataFrame, out_root: str,
-                          checkpoint: str, k: int = 100) -> None:
-    """Keep each (top tag, question) mean answer score current as posts arrive.
-
-    A micro-batch touches the questions it contains and the questions its
-    answers belong to (in any version), so an answer arriving before its
-    question is attributed once the question arrives.  Those questions'
-    scores are recomputed from the latest versions and replace earlier rows.
-    """
-    cur_users = current.current_users(users, ["_Id", "_Reputation", "_LastAccessDate"])
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        log = _append_log(batch, f"{out_root}/posts", batch_id, SCORE_LOG)
-        ids = batch.select("_Id").distinct()
-        versions = log.join(ids, "_Id", "left_semi")
-        touched = (versions.where(F.col("_PostTypeId") == QUESTION).select(F.col("_Id").alias("_ParentId"))
-                   .unionByName(versions.where(F.col("_PostTypeId") == ANSWER).select("_ParentId"))
-                   .where(F.col("_ParentId").isNotNull()).distinct())
-        related = log.join(touched.withColumnRenamed("_ParentId", "_Id"), "_Id", "left_semi").unionByName(
-            log.join(touched, "_ParentId", "left_semi"))
-        cur = current.current_posts(related, facts.FACT_POST_COLUMNS)
-        # The facts are read on the answer side and the question side.
-        f = facts.with_reputation(facts.tagged_posts(cur, tags, k), cur_users).persist()
-        try:
-            scores = quality.avg_score_before(quality.answers_by_tag(f)).join(touched, "_ParentId", "left_semi")
-            write_batch(_with_marker(scores.select("_ParentId", "_PostTag", "_avgscore"), touched),
-                        f"{out_root}/scores", batch_id)
-        finally:
-            f.unpersist()
-
-    _run(posts, sink, checkpoint)
-
-
-def read_tag_answer_scores(spark: SparkSession, out_root: str) -> DataFrame:
-    log = read_batches(spark, f"{out_root}/scores", SCORES_OUT)
-    rows = latest_by_batch(log, ["_ParentId"])
-    return rows.where(~F.col("_marker")).select("_PostTag", "_ParentId", "_avgscore")
-
-
 FINDINGS_OUT = T.StructType([T.StructField("_Id", T.LongType()), T.StructField("_LastActivityDate", T.TimestampType()),
                              T.StructField("reason", T.StringType()), T.StructField("_marker", T.BooleanType())])
 

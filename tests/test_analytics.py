@@ -8,7 +8,6 @@ import math
 
 import numpy as np
 import pyarrow.parquet as pq
-import pytest
 import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st

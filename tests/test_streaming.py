@@ -12,7 +12,7 @@ import pytest
 from qasieve import schemas
 from qasieve.plans import core, dumps, stats
 from qasieve.sources.tables import read_table
-from qasieve.streaming import jobs
+from qasieve.streaming import answer_scores, jobs
 from tests.compare import rows_of
 
 
@@ -64,12 +64,12 @@ def test_facts_and_scores_after_restart(spark, odd):
         jobs.run_post_facts(s, tags, users, out, cp)
 
     def run_scores(s, out, cp):
-        jobs.run_tag_answer_scores(s, tags, users, out, cp)
+        answer_scores.run_answer_scores(s, tags, users, out)
 
     out = _run_in_two_goes(spark, odd + "/posts.parquet", run_facts, schemas.POSTS, reverse=True)
     assert rows_of(jobs.read_post_facts(spark, out).collect()) == rows_of(core.post_facts(spark, odd).collect())
     out = _run_in_two_goes(spark, odd + "/posts.parquet", run_scores, schemas.POSTS, reverse=True)
-    assert rows_of(jobs.read_tag_answer_scores(spark, out).collect()) == rows_of(
+    assert rows_of(answer_scores.read_answer_scores(spark, out).collect()) == rows_of(
         core.avg_score_before(spark, odd).collect())
 
 
