@@ -14,7 +14,8 @@ def _findings(rules: list[tuple[str, Column]]) -> Column:
                     lambda x: x.isNotNull())
 
 
-def posts_quarantine(posts: DataFrame, users: DataFrame) -> DataFrame:
+def posts_quarantine(posts: DataFrame, users: DataFrame,
+                     question_ids: DataFrame | None = None) -> DataFrame:
     """One row per post version (``_Id``, ``_LastActivityDate``) and rule it breaks.
 
     Rules: ``duplicate_copy`` (the row occurs more than once),
@@ -22,7 +23,10 @@ def posts_quarantine(posts: DataFrame, users: DataFrame) -> DataFrame:
     ``orphan_answer`` (no question has the parent id, NULL parent included),
     ``untagged_question`` and ``time_order`` (last activity before creation).
     Copies collapse in one partial aggregate; both lookups are joins against
-    distinct id lists, so no row is multiplied.
+    distinct id lists, so no row is multiplied.  Parents are looked up in
+    ``question_ids`` (an ``_Id`` column) when given, else in ``posts``' own
+    questions; a caller checking a few versions passes only the questions
+    those versions point to.
     """
     versions = posts.groupBy("_Id", "_LastActivityDate").agg(
         F.count(F.lit(1)).alias("copies"),
@@ -33,10 +37,11 @@ def posts_quarantine(posts: DataFrame, users: DataFrame) -> DataFrame:
         F.any_value(F.col("_Tags").isNull() | (F.col("_Tags") == "")).alias("untagged"),
     )
     user_ids = users.select(F.col("_Id").alias("_UserId"), F.lit(True).alias("known_user")).distinct()
-    question_ids = (posts.where(F.col("_PostTypeId") == QUESTION)
-                    .select(F.col("_Id").alias("_QId"), F.lit(True).alias("known_parent")).distinct())
+    if question_ids is None:
+        question_ids = posts.where(F.col("_PostTypeId") == QUESTION)
+    parents = question_ids.select(F.col("_Id").alias("_QId"), F.lit(True).alias("known_parent")).distinct()
     v = (versions.join(user_ids, versions["_OwnerUserId"] == user_ids["_UserId"], "left")
-         .join(question_ids, versions["_ParentId"] == question_ids["_QId"], "left"))
+         .join(parents, versions["_ParentId"] == parents["_QId"], "left"))
     rules = [
         ("duplicate_copy", F.col("copies") > 1),
         ("missing_owner", F.col("_OwnerUserId").isNull()),

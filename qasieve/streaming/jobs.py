@@ -184,8 +184,11 @@ def run_posts_quarantine(posts: DataFrame, users: DataFrame, out_root: str, chec
 
     A micro-batch re-examines its own versions and the answers whose parent
     question it brings (an orphan finding is withdrawn once the parent
-    arrives; a copy arriving later adds ``duplicate_copy``).  Clean versions
-    of the batch are passed on to the current posts log.
+    arrives; a copy arriving later adds ``duplicate_copy``).  Only those
+    versions are validated: the narrow log is filtered by semi joins to
+    their copies, to the questions they name as parents and to their
+    owners' user rows, so no aggregate or lookup runs over the history.
+    Clean versions of the batch are passed on to the current posts log.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         log = _append_log(batch, f"{out_root}/posts", batch_id, CHECK_LOG)
@@ -194,13 +197,19 @@ def run_posts_quarantine(posts: DataFrame, users: DataFrame, out_root: str, chec
         new_q = batch.where(F.col("_PostTypeId") == QUESTION).select(F.col("_Id").alias("_ParentId")).distinct()
         orphans = log.join(new_q, "_ParentId", "left_semi").select(*key)
         touched = own.unionByName(orphans).distinct()
-        found = validation.posts_quarantine(log, users).join(touched, key, "left_semi").persist()
+        versions = log.join(touched, key, "left_semi").persist()
+        parents = versions.select(F.col("_ParentId").alias("_Id")).where(F.col("_Id").isNotNull()).distinct()
+        questions = log.where(F.col("_PostTypeId") == QUESTION).select("_Id").join(parents, "_Id", "left_semi")
+        owners = versions.select(F.col("_OwnerUserId").alias("_Id")).where(F.col("_Id").isNotNull()).distinct()
+        found = validation.posts_quarantine(versions, users.join(owners, "_Id", "left_semi"),
+                                            questions).persist()
         try:
             write_batch(_with_marker(found, touched), f"{out_root}/quarantine", batch_id)
             clean = batch.join(found.select(*key), key, "left_anti").dropDuplicates(key)
             write_batch(clean, f"{out_root}/clean", batch_id)
         finally:
             found.unpersist()
+            versions.unpersist()
 
     _run(posts, sink, checkpoint)
 
