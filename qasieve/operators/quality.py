@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from qasieve.functions.dates import utc_month
 from qasieve.schemas import ANSWER
@@ -145,3 +146,38 @@ def tag_quality_trend(quality: DataFrame, questions: DataFrame) -> DataFrame:
     return g.select("_PostTag", "month", "questions", "answers", "removed",
                     (F.col("removed") / F.col("answers")).alias("removed_share"),
                     "improved", "mean_improvement")
+
+
+TOP_AUTHOR_PERCENT = 1
+
+
+def author_concentration(answers: DataFrame, percent: int = TOP_AUTHOR_PERCENT) -> DataFrame:
+    """Per tag: the share of its answers written by its most active ``percent``% of authors.
+
+    ``answers`` holds one row per answer and tag with ``_OwnerUserId``.  The
+    top group is the ``ceil(authors * percent / 100)`` authors with the most
+    answers in the tag; its answer total does not depend on how ties at the
+    boundary are broken.  Authors are counted per tag and author with a
+    partial aggregate, then folded into a histogram of how many authors wrote
+    each answer count, so the per-tag window runs over distinct counts (at
+    most about the square root of twice the tag's answers), never over every
+    author of a hot tag.
+    """
+    per_author = answers.groupBy("_PostTag", "_OwnerUserId").agg(F.count(F.lit(1)).alias("n"))
+    hist = per_author.groupBy("_PostTag", "n").agg(F.count(F.lit(1)).alias("at_n"))
+    tag = Window.partitionBy("_PostTag")
+    higher = tag.orderBy(F.col("n").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    h = hist.select(
+        "_PostTag", "n", "at_n",
+        F.sum("at_n").over(tag).alias("authors"),
+        F.sum(F.col("n") * F.col("at_n")).over(tag).alias("answers"),
+        F.coalesce(F.sum("at_n").over(higher), F.lit(0)).alias("above"))
+    top = ((F.col("authors") * F.lit(percent) + F.lit(99)) / F.lit(100)).cast("long")
+    h = h.withColumn("top_authors", top)
+    taken = F.greatest(F.lit(0), F.least(F.col("at_n"), F.col("top_authors") - F.col("above")))
+    g = h.groupBy("_PostTag").agg(
+        F.first("authors").cast("long").alias("authors"),
+        F.first("answers").cast("long").alias("answers"),
+        F.first("top_authors").alias("top_authors"),
+        F.sum(taken * F.col("n")).cast("long").alias("top_answers"))
+    return g.withColumn("top_share", F.col("top_answers") / F.col("answers"))

@@ -64,3 +64,8 @@ def low_quality_answer_model(spark: SparkSession, root: str) -> DataFrame:
     users = current.current_users(read_table(spark, root, "users"), ["_Id", "_Reputation", "_LastAccessDate"])
     scores, _ = model.train_and_score(model.answer_features(cur, users))
     return scores
+
+
+def answer_author_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Per top tag: share of answers written by its most active 1% of authors."""
+    return quality.author_concentration(_answers_with_owner(spark, root))

@@ -174,3 +174,25 @@ def test_kth_smallest_is_exact(spark, groups):
     for g, vs in groups.items():
         s = sorted(vs)
         assert got[g] == s[math.ceil(len(s) / 2) - 1]
+
+
+def test_author_concentration_matches_ranking(spark, odd, sf001):
+    from qasieve.plans.sql import statement
+    from tests.compare import assert_same
+    for root in (odd, sf001):
+        assert_same(analytics.answer_author_concentration(spark, root), root,
+                    statement("answer_author_concentration"))
+
+
+def test_author_concentration_ties_at_the_boundary(spark):
+    from qasieve.operators import quality
+    # 150 authors in tag "a": top group is 2 authors; three tie on 5 answers.
+    rows = [("a", u) for u in (1, 2, 3) for _ in range(5)] + [("a", u) for u in range(4, 151)]
+    rows += [("b", 7)] * 3
+    df = spark.createDataFrame(rows, "_PostTag string, _OwnerUserId long")
+    got = {r["_PostTag"]: r.asDict() for r in quality.author_concentration(df).collect()}
+    assert got["a"]["authors"] == 150 and got["a"]["top_authors"] == 2
+    assert got["a"]["answers"] == 15 + 147 and got["a"]["top_answers"] == 10
+    assert math.isclose(got["a"]["top_share"], 10 / 162)
+    assert got["b"] == {"_PostTag": "b", "authors": 1, "answers": 3, "top_authors": 1,
+                        "top_answers": 3, "top_share": 1.0}
