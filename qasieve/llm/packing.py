@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from itertools import pairwise
+from unicodedata import is_normalized
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -11,61 +12,108 @@ from pyspark.sql import functions as F
 
 from qasieve.llm.common import map_batches, stage
 
-#: Words whose ids a worker remembers; all are forgotten when there are more.
-REMEMBERED = 600_000
+#: Words whose ids a worker keeps for good.  The first ones that it meets include the most frequent.
+KEPT = 250_000
+WORD_END = "</w>"
 
 
 class WordIds(dict):
-    """The ids of words as little-endian 32-bit bytes, remembered over the batches of a worker."""
+    """The ids of words as little-endian 32-bit bytes.
+
+    Words of letters alone go through ``tiktoken``, which merges by rank as the tokenizer file does and
+    takes a quarter of the time; all others go through the tokenizer itself.  In the ranks, a line end
+    stands for the end of a word, as no word contains one.
+    """
 
     def __init__(self, path: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
+        plain = {t: i for t, i in vocabulary.items() if t not in special}
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for t, i in plain.items() if t.endswith(WORD_END)]] = True
+        letters = _letters_of_bytes()
+        self.words = tiktoken.Encoding("words", pat_str=r"[^\n]+\n", special_tokens={}, mergeable_ranks={
+            bytes(map(letters.__getitem__, t.removesuffix(WORD_END))) + b"\n" * t.endswith(WORD_END): i
+            for t, i in plain.items()})
+        self.rare: dict[str, bytes] = {}  # words of the latest texts that are not kept
+
+    def __missing__(self, word: str) -> bytes:
+        return self.rare[word]
 
     def learn(self, words: set[str]) -> None:
-        new = [w for w in words if w not in self]
-        if len(self) + len(new) > REMEMBERED:
-            self.clear()
-            new = list(words)
-        for i in range(0, len(new), 10_000):
-            part = new[i:i + 10_000]
-            for word, x in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self[word] = np.array(x.ids, "<u4").tobytes()
+        """Have the ids of ``words`` at hand until the next call."""
+        self.rare = {}
+        new = {w: _parts(w) for w in words if w not in self}
+        self._encode({x for parts in new.values() for x in parts if x not in self})
+        self._store({w: b"".join([self[x] for x in parts]) for w, parts in new.items() if len(parts) > 1 or parts[0] != w})
+
+    def _encode(self, words: set[str]) -> None:
+        lower = {w: w.lower() for w in words if "Σ" not in w and is_normalized("NFC", w)}
+        lower = {w: x for w, x in lower.items() if x.isalpha()}
+        if lower:
+            ids = np.array(self.words.encode_ordinary("\n".join(lower.values()) + "\n"), "<u4")
+            data, at = ids.tobytes(), [0, *(4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()]
+            self._store({w: data[a:b] for w, (a, b) in zip(lower, pairwise(at))})
+        others = [w for w in words if w not in lower]
+        found = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        self._store({w: np.array(x.ids, "<u4").tobytes() for w, x in zip(others, found)})
+
+    def _store(self, found: dict[str, bytes]) -> None:
+        (self if len(self) < KEPT else self.rare).update(found)
+
+
+def _letters_of_bytes() -> dict[str, int]:
+    """The character that stands for each byte in a byte-level vocabulary: printable ones for themselves."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    return {chr(b): b for b in shown} | {
+        chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
+
+
+def _parts(word: str) -> tuple[str, ...]:
+    """The word in the form that its ids are kept for, and a full stop or comma after its last letter."""
+    tail = word[-1:] if word[-1:] in (",", ".") and word[-2:-1].isalpha() else ""
+    if tail:
+        word = word[:-1]
+    if "A" <= word[:1] <= "Z":
+        word = word[0].lower() + word[1:]
+    return (word, tail) if tail else (word,)
 
 
 _known: dict[str, WordIds] = {}
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 0,
-                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                     keep_ids: bool = True, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each document's token ids with ``end_id`` after them, cut into pieces of at most ``length`` ids.
 
-    Returns ``doc_id, piece, start, length, ids`` (little-endian 32-bit), ``ids_crc32``, and ``part`` and
-    ``nth``, which number the pieces of one length in one task.  A null text is an empty one, which has
-    ``end_id`` alone.  The tokenizer file has to treat white space as a border between words that leaves
-    no token; then each word's ids are the same in any text and are looked up only once.
+    Returns ``doc_id, piece, start, length, ids`` (little-endian 32-bit; null without ``keep_ids``),
+    ``ids_crc32``, and ``part`` and ``nth``, which number the pieces of one length in one task.  A null
+    text is an empty one, which has ``end_id`` alone.  The tokenizer has to put words into lower case, to
+    leave no token for white space, and to part letters from punctuation; then each word's ids are the
+    same in any text and are looked up only once.
     """
     def start():
         from pyspark import TaskContext
 
-        known = _known.setdefault(tokenizer, None) or WordIds(tokenizer)
-        _known[tokenizer] = known
+        known = _known.get(tokenizer) or _known.setdefault(tokenizer, WordIds(tokenizer))
         part, seen = TaskContext.get().partitionId(), np.zeros(length + 1, np.int64)
         end = np.array([end_id], "<u4").tobytes()
 
         def step(ids, texts):
             out = [[] for _ in range(8)]
-            texts = [(x.as_py() or "").replace("\n", " ").split(" ") for x in texts]
             for i in range(0, len(texts), 500):
-                block = texts[i:i + 500]
+                block = [(x.as_py() or "").replace("\n", " ").split(" ") for x in texts[i:i + 500]]
                 known.learn(set().union(*block))
                 for k, words in enumerate(block, i):
                     data = b"".join(map(known.__getitem__, words)) + end
                     for piece, (a, b) in enumerate(pairwise([*range(0, len(data), 4 * length), len(data)])):
                         n = (b - a) // 4
-                        row = (ids[k].as_py(), piece, a // 4, n, data[a:b], zlib.crc32(data[a:b]), part, int(seen[n]))
+                        row = (ids[k].as_py(), piece, a // 4, n, data[a:b] if keep_ids else None, zlib.crc32(data[a:b]), part, int(seen[n]))
                         for column, value in zip(out, row):
                             column.append(value)
                         seen[n] += 1

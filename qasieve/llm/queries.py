@@ -37,7 +37,7 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def packed(docs: DataFrame) -> DataFrame:
     """Where each piece of ``docs`` lies in training sequences of 2048 tokens."""
-    pieces = packing.tokenized_pieces(docs, tokenizer_file("word_bpe_49k.json")).drop("ids")
+    pieces = packing.tokenized_pieces(docs, tokenizer_file("word_bpe_49k.json"), keep_ids=False).drop("ids")
     return packing.pack_pieces(stage(pieces, "pieces")).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
