@@ -83,15 +83,17 @@ def fit_language_model(labelled: DataFrame, sample: int = 4000, epochs: int = 3,
     """Learn from ``labelled (text, lang)``; rows with a null language are ignored.
 
     Document frequencies cover all rows.  Weights are fitted by follow-the-regularised-leader with
-    elastic-net penalties on at most ``sample`` rows, drawn by a hash of the text; every fifth of them is
+    elastic-net penalties on at most ``sample`` different texts, drawn by a hash; every fifth of them is
     left out and sets the temperature, so that scores match the share of right predictions.
     """
     labelled = labelled.where("lang IS NOT NULL").select(F.col("text").cast("string").alias("text"), "lang")
     df = document_frequencies(labelled.select("text"))
     idf = np.log((1 + df[-1]) / (1 + df[:-1])) + 1
     languages = [r[0] for r in labelled.select("lang").distinct().orderBy("lang").collect()]
-    drawn = labelled.orderBy(F.xxhash64("text"), "lang").limit(sample)
-    rows = map_batches(drawn, "lang string, grams binary, n binary", _counted).collect()
+    hashed = labelled.select("text", "lang", F.xxhash64("text").alias("h"))
+    last = hashed.select("h").distinct().orderBy("h").limit(sample).agg(F.max("h")).first()[0]
+    drawn = hashed.where(F.col("h") <= last).dropDuplicates(["h"]) if last is not None else hashed
+    rows = map_batches(drawn.select("text", "lang"), "lang string, grams binary, n binary", _counted).collect()
     model = LanguageModel(languages, idf, np.zeros((1 << BITS, max(1, len(languages)))))
     known = []
     for lang, grams, counts in rows:
