@@ -31,7 +31,7 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         "*", F.xxhash64(F.lit(0), "line").alias("l0"), F.xxhash64(F.lit(1), "line").alias("l1"))
 
 
-def line_groups(docs: DataFrame, percent: int = 80, bands: int = 7, rows: int = 2,
+def line_groups(docs: DataFrame, percent: int = 80, bands: int = 8, rows: int = 3,
                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Lines that occur more than once or have near copies: ``l0, l1`` (content) and ``keeper``.
 
