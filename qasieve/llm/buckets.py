@@ -27,7 +27,8 @@ def linked_components(shared: DataFrame, sets: DataFrame, percent: int) -> DataF
     2. in buckets with many pairs left, every member with another one of the bucket, drawn by hash;
     3. all pairs that are left and whose sizes allow the similarity.  In large buckets, only items that
        occur in the set of another such member count here, as no others can be shared: that rules out
-       the many variants of one text that are close to each other but not close enough.
+       the many variants of one text that are close to each other but not close enough.  A pair that
+       meets in several large buckets is taken from one of them.
 
     The components are those that comparing all pairs of every bucket would give.
     """
@@ -39,13 +40,16 @@ def linked_components(shared: DataFrame, sets: DataFrame, percent: int) -> DataF
         parts = _joined(parts, more)
         placed = _mixed_buckets(placed.select("bucket", "id"), parts)
     own = sets.select("id", F.size("items").alias("most"))
-    shareable = _shareable(placed.where("large").select("id").distinct(), sets)
-    sized = placed.join(own, "id").join(shareable, "id", "left").selectExpr(
-        "bucket", "id", "part", "most AS size", "if(large, coalesce(shared, 0), most) AS most")
-    one, two = (sized.selectExpr("bucket", f"id AS {x}", f"part AS part_{x}", f"size AS size_{x}", f"most AS most_{x}")
+    large = placed.where("large").groupBy("id").agg(F.collect_list("bucket").alias("together"))
+    large = stage(large.join(_shareable(large.select("id"), sets), "id", "left"), "large")
+    sized = placed.join(own, "id").join(large, "id", "left").selectExpr(
+        "bucket", "id", "part", "most AS size", "if(large, coalesce(shared, 0), most) AS most",
+        "if(large, together, array(bucket)) AS together")
+    one, two = (sized.selectExpr("bucket", *[f"{c} AS {c}_{x}" for c in ("part", "size", "most", "together")], f"id AS {x}")
                 for x in "ab")
     fits = F.least("most_a", "most_b") * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent
-    across = one.join(two, (one.bucket == two.bucket) & (F.col("part_a") < F.col("part_b")) & fits)
+    first = F.array_min(F.array_intersect("together_a", "together_b")) == one.bucket
+    across = one.join(two, (one.bucket == two.bucket) & (F.col("part_a") < F.col("part_b")) & fits & first)
     return _joined(parts, overlapping(_ordered(across), sets, percent))
 
 
