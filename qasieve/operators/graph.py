@@ -47,7 +47,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     converge in O(log^2 n) rounds whatever the graph's diameter, so long
     duplicate chains do not need one round per link.  Each round only
     aggregates per node (map-side partial minimum) and joins one row per node
-    back to the edges.
+    back to the edges.  An unfinished result is never returned: reaching
+    ``max_rounds`` raises an error.
     """
     e = edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
     e = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
@@ -74,6 +75,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         e = nxt
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"components are still changing after {max_rounds} rounds")
     _log_rounds("connected components", i + 1)
     comp = e.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("component"))
     return comp.select(F.col("u").alias("node"), "component")
@@ -148,4 +151,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-4,
         ranks = new.drop("_old")
         if delta is not None and delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by more than {tol} after {max_rounds} rounds")
     return ranks.select("node", "rank")

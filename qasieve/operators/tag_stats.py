@@ -100,9 +100,11 @@ def user_cleanup_impact(cur_posts: DataFrame, cur_users: DataFrame) -> DataFrame
     """Per answer author: answers, how many the rule removes, mean score, reputation.
 
     Answers are counted per author first (a partial aggregate absorbs the
-    heavy community account), then joined one-to-one with the users.
+    heavy community account), then joined one-to-one with the users.  Answers
+    whose question is unknown count too.
     """
-    per_owner = _answers(cur_posts).where(F.col("_OwnerUserId").isNotNull()).groupBy("_OwnerUserId").agg(
+    answers = cur_posts.where((F.col("_PostTypeId") == ANSWER) & F.col("_OwnerUserId").isNotNull())
+    per_owner = answers.groupBy("_OwnerUserId").agg(
         F.count(F.lit(1)).alias("answers"),
         F.count(F.when(F.col("_Score") <= 0, 1)).alias("low_score"),
         F.avg("_Score").alias("avg_score"))
