@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qasieve.llm.common import map_batches, stage
+from qasieve.llm.common import batches_of, map_batches, stage
 from qasieve.llm.components import components
 
 #: Vectors of a cell that are compared with others at a time.
@@ -36,7 +36,7 @@ def _cells(vectors: DataFrame, cosine: float, blocks: int) -> DataFrame:
         turned: dict[int, np.ndarray] = {}
 
         def step(ids, values):
-            out = [[] for _ in range(6)]
+            out = [[] for _ in range(5)]
             for i, value in zip(ids.to_pylist(), values):
                 x = np.array(value.as_py(), np.float64)
                 x /= np.sqrt(x @ x)
@@ -51,14 +51,25 @@ def _cells(vectors: DataFrame, cosine: float, blocks: int) -> DataFrame:
                     home = tuple(np.floor(at).astype(int).tolist())
                     spans = [range(int(np.floor(v - 0.25)), int(np.floor(v + 0.25)) + 1) for v in at]
                     for cell in np.array(np.meshgrid(*spans, indexing="ij")).reshape(len(at), -1).T.tolist():
-                        row = (i, n, b, cell, tuple(cell) == home, x.tobytes())
+                        row = (i, n, b, cell, tuple(cell) == home)
                         for column, v in zip(out, row):
                             column.append(v)
             return out
         return step
 
     return map_batches(vectors.select("id", "vector"),
-                       "id long, n int, block int, cell array<int>, home boolean, unit binary", start)
+                       "id long, n int, block int, cell array<int>, home boolean", start)
+
+
+def _units(vectors: DataFrame) -> DataFrame:
+    """``(id, unit)``: each vector at length 1, as bytes in double precision."""
+    def start():
+        def step(ids, values):
+            found = [np.array(v.as_py(), np.float64) for v in values]
+            return ids, [(x / np.sqrt(x @ x)).tobytes() for x in found]
+        return step
+
+    return map_batches(vectors.select("id", "vector"), "id long, unit binary", start)
 
 
 def _compared(pairs: DataFrame, cosine: float, blocks: int) -> DataFrame:
@@ -124,12 +135,15 @@ def vector_groups(vectors: DataFrame, cosine: float = 0.98, blocks: int = 8, id_
     sizes = stage(cells.groupBy(*where).agg(F.count(F.lit(1)).alias("size"), F.max("home").alias("used"))
                   .where("size > 1 AND used").drop("used"), "sizes")
     salt = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / CHUNK)).alias("salt")
-    chunks = cells.join(sizes, where).groupBy(*where, "home", salt).agg(
+    units = stage(_units(copies), "units")
+    chunks = cells.join(sizes, where).join(units, "id").groupBy(*where, "home", salt).agg(
         F.collect_list("id").alias("ids"), F.collect_list("weight").alias("weights"), F.collect_list("unit").alias("units"))
     chunks = stage(chunks, "chunks")
     one, two = (chunks.select(*where, "home", *[F.col(c).alias(f"{c}_{x}") for c in ("ids", "weights", "units")])
                 for x in "ab")
-    found = stage(_compared(one.where("home").drop("home").join(two.drop("home"), where), cosine, blocks), "found")
+    pairs = one.where("home").drop("home").join(two.drop("home"), where)
+    with batches_of(vectors.sparkSession, 100):
+        found = stage(_compared(pairs, cosine, blocks), "found")
     parts = components(found.select(F.col("id").alias("a"), F.col("to").alias("b")))
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     placed = copies.select("h0", "h1", "id", "first", "weight").join(counts, "id", "left").join(
