@@ -112,10 +112,13 @@ class PieceLattice:
 
     def _learn(self, units: list[str]) -> None:
         shares, pieces, ends = self.forward(units)
-        missing = ((0, 0), (0, self.longest - shares.shape[1]))
-        self.ends = np.concatenate([self.ends, self.ends[-1] + ends])
-        self.shares = np.concatenate([self.shares, np.pad(shares, missing, constant_values=1)])
-        self.pieces = np.concatenate([self.pieces, np.pad(pieces, missing)])
+        old, new = self.ends[-1], self.ends[-1] + ends[-1]
+        if new > len(self.shares):  # room for twice as many, so that little is copied
+            more = ((0, 2 * new - len(self.shares)), (0, 0))
+            self.shares, self.pieces = np.pad(self.shares, more), np.pad(self.pieces, more)
+        self.shares[old:new] = 1
+        self.shares[old:new, :shares.shape[1]], self.pieces[old:new, :shares.shape[1]] = shares, pieces
+        self.ends = np.concatenate([self.ends, old + ends])
 
     def sample(self, texts: list[str], seeds: list[int]) -> list[np.ndarray]:
         """The ids of one sampled segmentation of each text; equal texts and seeds give equal ids."""
