@@ -86,7 +86,7 @@ def _compared(pairs: DataFrame, cosine: float, blocks: int) -> DataFrame:
                     continue
                 parts, turn = _parts(size, blocks), rotation(size)
                 i, j = np.nonzero(near)
-                gap = np.square((x[i] - y[j]) @ turn)
+                gap = np.square((x @ turn)[i] - (y @ turn)[j])
                 share = (2 - 2 * cosine) / len(parts) * (1 + 1e-9)
                 within = np.stack([gap[:, p].sum(axis=1) <= share for p in parts], axis=1)
                 mine = within.argmax(axis=1) == b  # each pair counts in the first part that finds it
