@@ -10,6 +10,7 @@ create itself.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -43,6 +44,19 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def find(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, in order."""
+    fs, p = _fs(spark, pattern)
+    return sorted(s.getPath().toString() for s in fs.globStatus(p) or [])
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A name for the present state of a file or folder, from its files' paths, lengths and times."""
+    fs, p = _fs(spark, path)
+    files = sorted(f"{s.getPath()} {s.getLen()} {s.getModificationTime()}" for s in fs.listStatus(p))
+    return hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
+
+
 def new_snapshot_name() -> str:
     """A snapshot folder name that sorts after every earlier one."""
     return f"{SNAPSHOT_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -20,22 +22,62 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     storage.write_once(df, batch_path(root, batch_id))
 
 
+def _committed(spark: SparkSession, root: str) -> dict[int, str]:
+    """The committed attempt folder of each batch below ``root``."""
+    found: dict[int, str] = {}
+    for marker in storage.find(spark, f"{root.rstrip('/')}/{BATCH_COLUMN}=*/{storage.ATTEMPT_PREFIX}*/_SUCCESS"):
+        attempt = marker.rsplit("/", 1)[0]
+        found.setdefault(int(attempt.rsplit("/", 2)[1].split("=", 1)[1]), attempt)
+    return found
+
+
+def _read(spark: SparkSession, root: str, paths: list[str], schema: StructType) -> DataFrame:
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return (spark.read.schema(schema).option("basePath", root).parquet(*paths)
+            .select(*schema.fieldNames()))
+
+
 def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """All committed batch folders as one table, with the batch number in ``_batch``."""
-    names = sorted(n for n in storage.list_names(spark, root) if n.startswith(BATCH_COLUMN + "="))
+    """All committed batch folders as one scan, with the batch number in ``_batch``."""
     full = StructType(list(schema.fields) + [StructField(BATCH_COLUMN, LongType())])
-    parts = []
-    for name in names:
-        attempt = storage.committed_attempt(spark, f"{root.rstrip('/')}/{name}")
-        if attempt is not None:
-            parts.append(spark.read.schema(schema).parquet(attempt).withColumn(
-                BATCH_COLUMN, F.lit(int(name.split("=", 1)[1])).cast("bigint")))
-    if not parts:
-        return spark.createDataFrame([], full)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _read(spark, root, list(_committed(spark, root).values()), full)
+
+
+RANGE_COLUMN = "_range"
+
+
+def _ranges(spark: SparkSession, root: str, before: int | None = None) -> dict[str, str]:
+    """The newest folder of each id range, of batches earlier than ``before`` if given."""
+    done = {a: n for n, a in _committed(spark, root).items() if before is None or n < before}
+    newest: dict[str, tuple[int, str]] = {}
+    for path in storage.find(spark, f"{root.rstrip('/')}/{BATCH_COLUMN}=*/*/{RANGE_COLUMN}=*"):
+        attempt, name = path.rsplit("/", 1)
+        if attempt in done:
+            newest[name] = max(newest.get(name, (-1, "")), (done[attempt], path))
+    return {name: path for name, (_, path) in newest.items()}
+
+
+def merge_batch(rows: DataFrame, root: str, batch_id: int, merge: Callable[[DataFrame], DataFrame],
+                ids_per_range: int) -> None:
+    """Merge one micro-batch into the table at ``root``, unless this batch already committed.
+
+    The table is split into ranges of ``_Id``.  Those that the batch touches are
+    written anew, as ``merge`` of their present rows and the batch's; the others
+    stay as they are.  Posts mostly change while they are new, so a batch touches
+    few ranges.
+    """
+    spark = rows.sparkSession
+    number = F.coalesce(F.floor(F.col("_Id") / ids_per_range), F.lit(-1)).cast("long")
+    touched = {f"{RANGE_COLUMN}={r[0]}" for r in rows.select(number).distinct().collect()}
+    present = [p for name, p in _ranges(spark, root, batch_id).items() if name in touched]
+    merged = merge(_read(spark, root, present, rows.schema).unionByName(rows))
+    storage.write_once(merged.withColumn(RANGE_COLUMN, number), batch_path(root, batch_id), [RANGE_COLUMN])
+
+
+def read_merged(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """The table that :func:`merge_batch` maintains."""
+    return _read(spark, root, list(_ranges(spark, root).values()), schema)
 
 
 def latest_by_batch(df: DataFrame, key: list[str]) -> DataFrame:

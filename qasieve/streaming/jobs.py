@@ -21,8 +21,8 @@ from qasieve.operators import current, facts, validation
 from qasieve.operators.facts import FACT_COLUMNS
 from qasieve.schemas import QUESTION
 from qasieve.sources import dump_xml, storage
-from qasieve.streaming.batches import (BATCH_COLUMN, batch_path, latest_by_batch, read_batches,
-                                       stream_source_path, write_batch)
+from qasieve.streaming.batches import (BATCH_COLUMN, batch_path, latest_by_batch, merge_batch,
+                                       read_batches, read_merged, stream_source_path, write_batch)
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType,
@@ -54,26 +54,23 @@ def _run(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint:
 
 # Current posts ---------------------------------------------------------------
 
-def run_current_posts(posts: DataFrame, out_root: str, checkpoint: str) -> None:
+def run_current_posts(posts: DataFrame, out_root: str, checkpoint: str,
+                      ids_per_range: int = 1_000_000) -> None:
     """Merge arriving posts into the current posts table.
 
-    Exact copies are dropped by the stream's own deduplication state (keys
-    ``_Id``, ``_LastActivityDate``; no watermark, so nothing is dropped for
-    being late).  Each micro-batch appends its newest version per post; the
-    table read back keeps, per post, the greatest ``_LastActivityDate`` ever
-    seen, so an older version arriving late never replaces a newer one.
+    Each micro-batch rewrites the ranges of ``ids_per_range`` ids that it
+    touches and keeps, per post, the row with the greatest
+    ``_LastActivityDate``, so an older version arriving late never replaces a
+    newer one and exact copies change nothing.
     """
-    deduped = posts.dropDuplicates(["_Id", "_LastActivityDate"])
-
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(current.current_posts(batch), f"{out_root}/log", batch_id)
+        merge_batch(batch, f"{out_root}/table", batch_id, current.current_posts, ids_per_range)
 
-    _run(deduped, sink, checkpoint)
+    _run(posts, sink, checkpoint)
 
 
 def read_current_posts(spark: SparkSession, out_root: str) -> DataFrame:
-    log = read_batches(spark, f"{out_root}/log", schemas.POSTS).drop(BATCH_COLUMN)
-    return current.current_posts(log)
+    return read_merged(spark, f"{out_root}/table", schemas.POSTS)
 
 
 # Questions per tag and day -------------------------------------------------------
@@ -114,18 +111,11 @@ def _narrow(columns: list[str]) -> T.StructType:
     return T.StructType([fields[c] for c in columns])
 
 
-# What the recomputing streams keep of each post version (never the bodies).
-SCORE_LOG = _narrow(facts.FACT_POST_COLUMNS)
+# What validation reads of each post version (never the bodies).
 CHECK_LOG = _narrow(["_Id", "_PostTypeId", "_ParentId", "_CreationDate", "_OwnerUserId",
                      "_LastActivityDate", "_Tags"])
 
 
-def _append_log(batch: DataFrame, log: str, batch_id: int, schema: T.StructType) -> DataFrame:
-    """Append the batch's versions (only ``schema``'s columns) and return the whole log."""
-    write_batch(batch.select(*schema.fieldNames()), log, batch_id)
-    return read_batches(batch.sparkSession, log, schema).drop(BATCH_COLUMN)
-
-
 def _with_marker(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Result rows plus one marker row per recomputed key, so a key's old rows are replaced."""
     cols = [c for c in rows.columns if c not in keys.columns]
@@ -188,10 +178,12 @@ def run_posts_quarantine(posts: DataFrame, users: DataFrame, out_root: str, chec
     versions are validated: the narrow log is filtered by semi joins to
     their copies, to the questions they name as parents and to their
     owners' user rows, so no aggregate or lookup runs over the history.
-    Clean versions of the batch are passed on to the current posts log.
+    Versions are kept with all their columns, so one whose finding is
+    withdrawn later is then in the clean posts like any other.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        log = _append_log(batch, f"{out_root}/posts", batch_id, CHECK_LOG)
+        write_batch(batch, f"{out_root}/posts", batch_id)
+        log = read_batches(batch.sparkSession, f"{out_root}/posts", CHECK_LOG).drop(BATCH_COLUMN)
         key = ["_Id", "_LastActivityDate"]
         own = batch.select(*key).distinct()
         new_q = batch.where(F.col("_PostTypeId") == QUESTION).select(F.col("_Id").alias("_ParentId")).distinct()
@@ -202,13 +194,10 @@ def run_posts_quarantine(posts: DataFrame, users: DataFrame, out_root: str, chec
         questions = log.where(F.col("_PostTypeId") == QUESTION).select("_Id").join(parents, "_Id", "left_semi")
         owners = versions.select(F.col("_OwnerUserId").alias("_Id")).where(F.col("_Id").isNotNull()).distinct()
         found = validation.posts_quarantine(versions, users.join(owners, "_Id", "left_semi"),
-                                            questions).persist()
+                                            questions)
         try:
             write_batch(_with_marker(found, touched), f"{out_root}/quarantine", batch_id)
-            clean = batch.join(found.select(*key), key, "left_anti").dropDuplicates(key)
-            write_batch(clean, f"{out_root}/clean", batch_id)
         finally:
-            found.unpersist()
             versions.unpersist()
 
     _run(posts, sink, checkpoint)
@@ -221,9 +210,11 @@ def read_posts_quarantine(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def read_clean_posts(spark: SparkSession, out_root: str) -> DataFrame:
-    """The current posts table fed by versions that passed validation."""
-    log = read_batches(spark, f"{out_root}/clean", schemas.POSTS).drop(BATCH_COLUMN)
-    return current.current_posts(log)
+    """The current posts among the versions without a finding, however they came in batches."""
+    log = read_batches(spark, f"{out_root}/posts", schemas.POSTS).drop(BATCH_COLUMN)
+    found = read_posts_quarantine(spark, out_root).select("_Id", "_LastActivityDate").distinct()
+    same = log["_Id"].eqNullSafe(found["_Id"]) & log["_LastActivityDate"].eqNullSafe(found["_LastActivityDate"])
+    return current.current_posts(log.join(found, same, "left_anti"))
 
 
 # Dump lines -------------------------------------------------------------------

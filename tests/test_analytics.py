@@ -115,7 +115,7 @@ def test_heavy_tags(spark, sf001):
 
 
 def _words(body):
-    return frozenset(regex.findall(r"[\p{L}\p{N}]+", body.lower()))
+    return frozenset(w.lower() for w in regex.findall(r"[\p{L}\p{Nd}]+", body))
 
 
 def test_near_duplicates_match_brute_force(spark, sf001):

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import shutil
 import tempfile
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -84,6 +86,51 @@ def test_quarantine_withdraws_orphans_once_parents_arrive(spark, odd):
         stats.posts_quarantine(spark, odd).collect())
 
 
+def _post(i, kind, parent=None, day=1, owner=1):
+    at = datetime(2020, 1, day)
+    tags = "<x>" if kind == 1 else None
+    values = {"_Id": i, "_PostTypeId": kind, "_ParentId": parent, "_CreationDate": datetime(2020, 1, 1),
+              "_OwnerUserId": owner, "_LastActivityDate": at, "_Tags": tags, "_Body": f"body {i}"}
+    return tuple(values.get(f) for f in schemas.POSTS.fieldNames())
+
+
+def _stream_batches(spark, batches, run):
+    """Stream each list of posts as a micro-batch of its own."""
+    inbox, out = tempfile.mkdtemp(prefix="inbox-"), tempfile.mkdtemp(prefix="out-")
+    for rows in batches:
+        spark.createDataFrame(rows, schemas.POSTS).coalesce(1).write.mode("append").parquet(inbox)
+        run(jobs.read_stream(spark, inbox, schemas.POSTS), out, out + "/_checkpoint")
+    return out
+
+
+def test_clean_posts_do_not_depend_on_the_order_of_arrival(spark):
+    users = spark.createDataFrame([(1,)], "_Id bigint")
+    answer, question, twice, lost = _post(2, 2, parent=1), _post(1, 1), _post(3, 1), _post(4, 2, parent=99)
+
+    def run(s, out, cp):
+        jobs.run_posts_quarantine(s, users, out, cp)
+
+    for batches in ([[answer], [question, twice], [twice, lost]], [[lost, twice, twice, question, answer]]):
+        out = _stream_batches(spark, batches, run)
+        got = jobs.read_clean_posts(spark, out).collect()
+        assert sorted((r["_Id"], r["_Body"]) for r in got) == [(1, "body 1"), (2, "body 2")]
+        assert sorted((r["_Id"], r["reason"]) for r in jobs.read_posts_quarantine(spark, out).collect()) == [
+            (3, "duplicate_copy"), (4, "orphan_answer")]
+
+
+def test_merging_rewrites_only_the_touched_ranges(spark):
+    def run(s, out, cp):
+        jobs.run_current_posts(s, out, cp, ids_per_range=10)
+
+    out = _stream_batches(spark, [[_post(1, 1, day=2), _post(11, 1)], [_post(12, 1), _post(11, 1, day=3)],
+                                  [_post(1, 1, day=1)]], run)
+    table = jobs.read_current_posts(spark, out)
+    assert sorted((r["_Id"], r["_LastActivityDate"].day) for r in table.collect()) == [(1, 2), (11, 3), (12, 1)]
+    written = sorted(os.path.relpath(p, out).split("/")[1::2] for p in glob.glob(f"{out}/table/*/*/_range=*"))
+    assert [(b[-1], r[-1]) for b, r in written] == [("0", "0"), ("0", "1"), ("1", "1"), ("2", "0")]
+    assert "Union" not in table._jdf.queryExecution().toString()
+
+
 def test_daily_counts_after_restart(spark, odd):
     out = _run_in_two_goes(spark, odd + "/posts.parquet", jobs.run_daily_tag_questions, schemas.POSTS)
     got = rows_of(jobs.read_daily_tag_questions(spark, out).collect())

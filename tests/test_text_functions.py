@@ -72,3 +72,13 @@ def test_dates_are_utc_in_any_session_zone(spark):
         assert row["us"] == int(dt.datetime(2010, 3, 31, 23, 30, tzinfo=dt.timezone.utc).timestamp() * 1e6)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_words_are_split_before_they_are_lower_cased(spark):
+    df = spark.createDataFrame([("İstanbul x² ½",)], "s string")
+    assert df.select(word_set("s").alias("w")).first()["w"] == ["İstanbul".lower(), "x"]
+
+
+def test_references_to_control_characters_are_kept(spark):
+    df = spark.createDataFrame([("a&#1;b&#38;lt;",)], "s string")
+    assert df.select(decode_html("s").alias("d")).first()["d"] == "a\x01b&lt;"
