@@ -9,6 +9,8 @@ So each segmentation is drawn with its exact share of the total weight.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -98,7 +100,7 @@ class PieceLattice:
                 before[:, t:] = 0
                 paths = paths + before[:, :paths.shape[1]]
             top = paths.max(axis=1)
-            shares = np.exp(paths - top[:, None]).cumsum(axis=1)
+            shares = np.exp((paths - top[:, None]).astype(np.float32)).cumsum(axis=1)
             total[now + width] = top + np.log(shares[:, -1])
             logs[now, :t + 1] = shares / shares[:, -1:]
             logs[now, t + 1:] = 1
@@ -106,7 +108,8 @@ class PieceLattice:
 
     def forget(self) -> None:
         """Start without remembered units."""
-        self.known: dict[str, int] = {}
+        self.known: defaultdict[str, int] = defaultdict()
+        self.known.default_factory = self.known.__len__  # a new unit gets the next number
         self.ends = np.zeros(1, np.int64)
         self.shares, self.pieces = np.ones((0, self.longest), np.float32), np.zeros((0, self.longest), np.int32)
 
@@ -114,9 +117,11 @@ class PieceLattice:
         shares, pieces, ends = self.forward(units)
         old, new = self.ends[-1], self.ends[-1] + ends[-1]
         if new > len(self.shares):  # room for twice as many, so that little is copied
-            more = ((0, 2 * new - len(self.shares)), (0, 0))
-            self.shares, self.pieces = np.pad(self.shares, more), np.pad(self.pieces, more)
-        self.shares[old:new] = 1
+            more = [np.empty((2 * new, self.longest), kept.dtype) for kept in (self.shares, self.pieces)]
+            for room, kept in zip(more, (self.shares, self.pieces)):
+                room[:old] = kept[:old]
+            self.shares, self.pieces = more
+        self.shares[old:new, shares.shape[1]:] = 1
         self.shares[old:new, :shares.shape[1]], self.pieces[old:new, :shares.shape[1]] = shares, pieces
         self.ends = np.concatenate([self.ends, old + ends])
 
@@ -127,7 +132,7 @@ class PieceLattice:
         known, old = self.known, len(self.known)
         split = [UNIT.findall(" " + text) for text in texts]
         sizes = np.fromiter(map(len, split), np.int64, len(split))
-        which = np.fromiter((known.setdefault(u, len(known)) for units in split for u in units), np.int64, sizes.sum())
+        which = np.fromiter(map(known.__getitem__, chain.from_iterable(split)), np.int64, sizes.sum())
         if len(known) > old:
             self._learn(list(known)[old:])
         shares, ids, ends = self.shares, self.pieces, self.ends
