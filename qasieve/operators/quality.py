@@ -87,17 +87,6 @@ def score_improvement(answers: DataFrame, max_score: int = MAX_SCORE,
         "_PostTag", "_ParentId", F.col("improvement").alias("_improvement"))
 
 
-def improvement_from_tables(before: DataFrame, after: DataFrame) -> DataFrame:
-    """After minus before for pairs in both tables, where positive.
-
-    For callers that hold the two score tables separately (as the dashboard's
-    database does); :func:`score_improvement` avoids this join.
-    """
-    j = before.alias("b").join(after.alias("a"), ["_PostTag", "_ParentId"], "inner")
-    rise = F.col("a._avgscore") - F.col("b._avgscore")
-    return j.where(rise > 0).select("_PostTag", "_ParentId", rise.alias("_improvement"))
-
-
 def tag_quality_summary(quality: DataFrame) -> DataFrame:
     """Per tag: questions, answers, removed, removed share, improved, mean improvement."""
     agg = quality.groupBy("_PostTag").agg(
