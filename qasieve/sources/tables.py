@@ -16,8 +16,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """
     schema = schemas.TABLES[name]
     return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parquet")
-
-
-def load(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
-    """Read several tables of one folder."""
-    return [read_table(spark, root, n) for n in names]
