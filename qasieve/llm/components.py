@@ -35,6 +35,8 @@ def components(edges: DataFrame) -> DataFrame:
         turn += 1
     if labels is None:
         return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    if turn == 1:  # every node points at the smallest of its component already
+        return labels.select("node", F.col("root").alias("component"))
     labels = stage(labels, "labels")
     smallest = stage(labels.groupBy("root").agg(F.min("node").alias("component")), "roots")
     return labels.join(smallest, "root").select("node", "component")
