@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qasieve.operators.tag_stats import distinct_post_tags
+from qasieve.operators.facts import with_tag_arrays
 
 # Relative standard deviation of the distinct-count sketch: 1% (well inside
 # a 5% tolerance); small counts stay exact in the sketch's sparse form.
@@ -35,18 +35,22 @@ def score_quantiles(answers: DataFrame) -> DataFrame:
 
 
 HEAVY_SHARE = 0.01
+# The sketch reports so many tags at most: enough for a share of 1% while posts have 100 tags or fewer on average.
+HEAVY_TAGS = 10000
+# Tags that the sketch tracks at a time.  Up to that many distinct ones its counts are exact; beyond, they
+# are too high by a few hundred-thousandths of all tag occurrences at most.
+TRACKED_TAGS = 100000
 
 
 def heavy_tags(cur_posts: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
-    """Tags carried by at least ``share`` of the posts that carry any tag.
+    """Tags carried by at least ``share`` of the posts that carry any tag, with the estimated number of posts.
 
-    One pass over the distinct (post, tag) pairs counts posts per tag with a
-    partial aggregate.  The number of tagged posts is a scalar subquery over
-    the packed strings (a non-empty string always parses to at least one
-    tag), so it needs no decoding and no driver round trip.  Counts are
-    exact, so the estimate is the count itself.
+    One pass: a frequent-items sketch of bounded size and the number of tagged posts come from the same
+    aggregate, merged from partial results, so nothing is grouped by tag.
     """
-    pairs = distinct_post_tags(cur_posts)
-    counts = pairs.groupBy("tag").agg(F.count(F.lit(1)).cast("double").alias("posts"))
-    tagged = cur_posts.agg(F.count(F.when(F.col("_Tags") != "", 1))).scalar()
-    return counts.where(F.col("posts") >= F.lit(share) * tagged)
+    tags = with_tag_arrays(cur_posts.select("_Id", "_Tags")).select(F.posexplode(F.array_distinct("tags")).alias("i", "tag"))
+    found = tags.agg(F.expr(f"approx_top_k(tag, {HEAVY_TAGS}, {TRACKED_TAGS})").alias("top"),
+                     F.count_if(F.col("i") == 0).alias("tagged"))
+    rows = found.select("tagged", F.explode("top").alias("top"))
+    return rows.where(F.col("top.count") >= F.lit(share) * F.col("tagged")).select(
+        F.col("top.item").alias("tag"), F.col("top.count").cast("double").alias("posts"))

@@ -134,7 +134,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-4,
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "node BIGINT, rank DOUBLE")
-    e = _checkpoint(edges.join(outdeg, "src").repartition("src"))
+    # Kept in memory or on disk with its partitioning, which a checkpoint would lose.
+    e = _checkpoint(edges.join(outdeg, "src")).repartition("src").persist()
     ranks = _checkpoint(nodes.select("node", "dangling", F.lit(1.0 / n).alias("rank")))
     for i in range(1, max_rounds + 1):
         contrib = (e.join(ranks.select("node", "rank"), F.col("src") == F.col("node"))
@@ -153,4 +154,5 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-4,
             break
     else:
         raise RuntimeError(f"ranks still change by more than {tol} after {max_rounds} rounds")
+    e.unpersist()
     return ranks.select("node", "rank")

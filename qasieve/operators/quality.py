@@ -67,15 +67,32 @@ def tag_quality_tables(answers: DataFrame, max_score: int = MAX_SCORE,
     One hash aggregate with map-side partial results computes both means, so
     the before and after tables never need to be joined back together.
     """
+    return _quality(answers, ["_PostTag", "_ParentId"], max_score, min_reputation)
+
+
+def tag_quality_by_question(facts: DataFrame, max_score: int = MAX_SCORE,
+                            min_reputation: int = MIN_REPUTATION) -> DataFrame:
+    """:func:`tag_quality_tables` of all answers in ``facts``, aggregated before they meet their tags.
+
+    Answers shrink to one row per question, with partial results before the shuffle, and only those rows
+    are repeated for the question's tags.
+    """
+    answers = facts.where((F.col("_PostTypeId") == ANSWER) & F.col("_ParentId").isNotNull())
+    scores = _quality(answers, ["_ParentId"], max_score, min_reputation)
+    tags = facts.where(F.col("_PostTag").isNotNull()).select(F.col("_Id").alias("_ParentId"), "_PostTag").distinct()
+    return scores.join(tags, "_ParentId").select("_PostTag", *scores.columns)
+
+
+def _quality(answers: DataFrame, keys: list[str], max_score: int, min_reputation: int) -> DataFrame:
     low = low_quality(max_score=max_score, min_reputation=min_reputation)
-    agg = answers.groupBy("_PostTag", "_ParentId").agg(
+    agg = answers.groupBy(*keys).agg(
         F.avg("_Score").alias("avg_before"),
         F.avg(F.when(~low, F.col("_Score"))).alias("avg_after"),
         F.count(F.lit(1)).alias("answers"),
         F.count(F.when(low, F.lit(1))).alias("removed"),
     )
     rise = F.col("avg_after") - F.col("avg_before")
-    return agg.select("_PostTag", "_ParentId", "avg_before", "avg_after",
+    return agg.select(*keys, "avg_before", "avg_after",
                       F.when(rise > 0, rise).alias("improvement"), "answers", "removed")
 
 

@@ -110,12 +110,13 @@ def avg_score_after(spark: SparkSession, root: str) -> DataFrame:
 
 def score_improvement(spark: SparkSession, root: str) -> DataFrame:
     """Questions whose mean answer score rises after cleaning."""
-    return quality.score_improvement(answers_by_tag(spark, root))
+    return tag_quality(spark, root).where(F.col("improvement").isNotNull()).select(
+        "_PostTag", "_ParentId", F.col("improvement").alias("_improvement"))
 
 
 def tag_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per tag and question: before, after, improvement, answers and removed."""
-    return quality.tag_quality_tables(answers_by_tag(spark, root))
+    return quality.tag_quality_by_question(staged_facts(spark, root))
 
 
 def tag_quality_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -161,7 +162,8 @@ def question_links(spark: SparkSession, root: str, tag: str = reports.DEFAULT_TA
 def tag_report(spark: SparkSession, root: str, tag: str = reports.DEFAULT_TAG,
                base: str = QUESTION_BASE) -> DataFrame:
     """Dashboard rows of one tag: series Before, After and Posts, with links."""
-    return reports.tag_report(tag_quality(spark, root), tag, base)
+    rows = tag_quality(spark, root).where(F.col("_PostTag") == tag).checkpoint(eager=True)  # read for three series
+    return reports.tag_report(rows, tag, base)
 
 
 def cleanup_candidates_by_tag(spark: SparkSession, root: str, base: str = QUESTION_BASE) -> DataFrame:

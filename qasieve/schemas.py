@@ -36,6 +36,11 @@ DUMP_LINES = _struct(("file_key", S), ("line_no", L), ("line", S))
 
 INDEX_PAGES = _struct(("page_id", L), ("base_url", S), ("fetched_at", TS), ("html", S))
 
+POST_HISTORY = _struct(
+    ("_Id", L), ("_PostHistoryTypeId", L), ("_PostId", L), ("_CreationDate", TS), ("_UserId", L),
+    ("_Comment", S), ("_OriginalQuestionId", L),
+)
+
 TABLES = {
     "posts": POSTS,
     "users": USERS,
@@ -43,6 +48,7 @@ TABLES = {
     "post_links": POST_LINKS,
     "dump_lines": DUMP_LINES,
     "index_pages": INDEX_PAGES,
+    "post_history": POST_HISTORY,
 }
 
 # The columns the facts table carries, in order.
