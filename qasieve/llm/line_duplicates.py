@@ -1,8 +1,7 @@
 """Fuzzy line deduplication by MinHash, in DataFrame functions only.
 
-A line's signature is taken over its character shingles: the ``SHINGLE`` characters from each place where
-a word starts, which is a set that follows the order of the words and that a changed word alters in two
-elements.  In scripts without spaces between words, every character starts a shingle.
+A line is compared by its character shingles.  One starts at every character, so no part of a line is left
+out, however long its words, numbers or keys are.
 """
 
 from __future__ import annotations
@@ -13,9 +12,8 @@ from pyspark.sql import functions as F
 from qasieve.llm.buckets import linked_components, shared_buckets
 from qasieve.llm.common import row_key, stage, with_rows
 
-#: Eight characters, or fewer at the end of a line, that start where no letter or digit of a script with
-#: spaces between its words comes before.
-SHINGLE = r"(?<![0-9A-Za-zÀ-ɏͰ-ԯ])(?=(\S.{0,7}))"
+#: Eight characters from each character on, or fewer at the end of a line.
+SHINGLE = r"(?s)(?=(.{1,8}))."
 
 
 def shingles(line: Column) -> Column:

@@ -95,6 +95,12 @@ def test_lines_keep_one_place(spark):
     assert line_duplicates.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_lines_that_differ_inside_a_long_word_all_stay(spark):
+    text = "20240101120000 ok\n20240101130000 ok\nAndththwhes.\nAndththwhwh."
+    docs = spark.createDataFrame([(1, text, None, None)], SCHEMA)
+    assert [r["text"] for r in line_duplicates.drop_repeated_lines(docs).collect()] == [text]
+
+
 def test_vector_links_match_all_pairs(spark):
     draw = np.random.default_rng(3)
     base = draw.normal(size=(8, 16))
