@@ -29,13 +29,15 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         "*", F.xxhash64(F.lit(0), "line").alias("l0"), F.xxhash64(F.lit(1), "line").alias("l1"))
 
 
-def line_groups(docs: DataFrame, percent: int = 80, bands: int = 8, rows: int = 3,
+def line_groups(docs: DataFrame, percent: int = 80, bands: int = 12, rows: int = 3,
                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Lines that occur more than once or have near copies: ``l0, l1`` (content) and ``keeper``.
 
     ``keeper`` is the place that keeps its line: the first of the group by document id, then by line
     number.  Lines are linked when their shingle sets have a Jaccard similarity of ``percent`` or more,
-    confirmed on the full sets; groups are the connected components of the links.
+    confirmed on the full sets; groups are the connected components of the links.  Only lines that agree in
+    one of ``bands`` bands of ``rows`` hashes are compared: a pair at a similarity of ``s`` is missed with a
+    probability of ``(1 - s ** rows) ** bands``, which is 0.02% at 0.8 and less above.
     """
     lines = _lines(docs, id_col, text_col)
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "__k0", "__k1", "line_no")

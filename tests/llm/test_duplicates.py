@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import inspect
 import random
 import re
 
@@ -101,6 +102,12 @@ def test_lines_that_differ_inside_a_long_word_all_stay(spark):
     assert [r["text"] for r in line_duplicates.drop_repeated_lines(docs).collect()] == [text]
 
 
+def test_few_similar_lines_are_missed():
+    options = inspect.signature(line_duplicates.line_groups).parameters
+    share = options["percent"].default / 100
+    assert (1 - share ** options["rows"].default) ** options["bands"].default < 0.0005
+
+
 def test_vector_links_match_all_pairs(spark):
     draw = np.random.default_rng(3)
     base = draw.normal(size=(8, 16))
