@@ -1,19 +1,19 @@
 """Main text of web pages by deducing the template that the pages of a host share.
 
-Each element is a token, named by the path of elements around it.  Tokens that occur equally often on
-each page of a host form an equivalence class, and the classes, nested as the paths say, are the host's
-template.  What lies between its tokens are slots.  Slots for navigation, notices and the like are told by
-their elements' names and by the share of links in their class; the article's slots are the main text.
+A token is an element or a text with its place: the path of elements around it, each with its number among
+equal siblings.  So a token occurs at most once on a page, and one inside another is in the same equivalence
+class, that of tokens found on the same pages, exactly when both are on equally many pages.  The classes nest
+as the paths do.  Their slots are the texts whose words change from page to page.  Of these, the ones that lie
+in lists of links or in what surrounds main texts by name are left out on every page.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter
 
-import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from qasieve.llm.common import map_batches, stage
@@ -22,37 +22,44 @@ from qasieve.llm.common import map_batches, stage
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe|svg|select)\b.*?(?:</\1\s*>|\Z)"
                    r"|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|([^<]+|<)", re.S | re.I)
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+CLASS = re.compile(r"""(?:^|\s)class\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+LETTERS = re.compile(r"[a-z]+")
 EMPTY = {"br", "img", "hr", "meta", "link", "input", "source", "wbr", "area", "base", "col", "embed", "track", "param"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
           "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var"}
 #: Elements that a new one of their kind ends, with the elements that this doesn't reach beyond.
 SIBLINGS = {"p": set(), "li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"},
             "td": {"table"}, "th": {"table"}, "option": {"select"}}
-#: Elements around the main text, and words in the class, id or role of such elements.
-AROUND = {"head", "nav", "header", "footer", "aside", "form", "button", "dialog", "menu"}
+#: Elements that are never main text, those that rarely are, and words in the class, id or role of more of these.
+AROUND = {"head", "nav", "footer", "aside", "button", "menu"}
+OFTEN_AROUND = {"header", "form", "dialog"}
 WORDS = {"ad", "ads", "advert", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
          "consent", "cookie", "cookies", "footer", "header", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
          "notice", "popup", "promo", "promotion", "related", "search", "share", "sharing", "sidebar", "social", "sponsor",
          "sponsored", "subscribe", "toolbar", "widget"}
-ARTICLE = r"(?:^|/)(?:article|main)$"
-IN_ARTICLE = re.compile(r"(?:^|/)(?:article|main)(?:/|$)")
+#: Elements whose class doesn't tell them apart.
+WHOLE = {"html", "body", "main", "article"}
+IN_ARTICLE = re.compile(r"(?:^|/)(?:article|main)\d")
 HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)"
 
 
-def blocks(page: str) -> list[tuple[str, str, int]]:
-    """The text blocks of a page in order: ``(path, text, characters in links)``.
+def blocks(page: str) -> tuple[list[tuple[str, str, int]], set[str]]:
+    """The text blocks of a page in order, ``(path, text, characters in links)``, and surroundings by name.
 
-    A path names the block elements around the text, with their class, id and role where these tell what
-    surrounds the main text.  ``!`` marks elements that do.  Inline elements don't end a block.
+    A path names the block elements around the text and the text itself, each with its number among equal
+    siblings.  Siblings are equal when their names and the words of their classes are.  Blocks in elements
+    that are never main text are left out.  Inline elements don't end a block.
     """
-    stack: list[tuple[str, str]] = []
-    path, out, text, links, in_link = "", [], [], 0, False
+    stack: list[tuple[str, str, Counter]] = [("", "", Counter())]
+    out, named, text, links, in_link, hidden = [], set(), [], 0, False, 0
 
     def end_block() -> None:
         nonlocal links
-        joined = " ".join(html.unescape("".join(text)).split())
+        joined = "" if hidden else " ".join(html.unescape("".join(text)).split())
         if joined:
-            out.append((path, joined, min(links, len(joined))))
+            _, path, inside = stack[-1]
+            inside["#"] += 1
+            out.append((f"{path}#{inside['#']}", joined, min(links, len(joined))))
         text.clear()
         links = 0
 
@@ -75,80 +82,92 @@ def blocks(page: str) -> list[tuple[str, str, int]]:
         if name in EMPTY:
             continue
         if closing:
-            at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
+            at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), None)
             if at is not None:
                 del stack[at:]
         else:
             in_link = False
-            if name in SIBLINGS or (stack and stack[-1][0] == "p"):
+            if name in SIBLINGS or stack[-1][0] == "p":
                 kind = name if name in SIBLINGS else "p"
-                for i in range(len(stack) - 1, -1, -1):
+                for i in range(len(stack) - 1, 0, -1):
                     if stack[i][0] == kind or (stack[i][0] == "p" and kind != "p"):
                         del stack[i:]
                         break
                     if stack[i][0] in SIBLINGS[kind] or kind == "p":
                         break
-            named = {w for v in NAMES.findall(rest) for w in re.split(r"[^a-z]+", v.lower())} if rest else set()
-            marked = name in AROUND or named & WORDS
-            stack.append((name, name + "!" * bool(marked) + "".join("." + w for w in sorted(named & WORDS))))
-        path = "/".join(x[1] for x in stack)
+            label = name
+            if rest and name not in WHOLE:
+                label += "".join("." + w for v in CLASS.findall(rest) for w in LETTERS.findall(v.lower()))
+            inside = stack[-1][2]
+            inside[label] += 1
+            path = f"{stack[-1][1]}{label}{inside[label]}/"
+            if name in OFTEN_AROUND or (rest and any(
+                    w in WORDS for v in NAMES.findall(rest) for w in LETTERS.findall(v.lower()))):
+                named.add(path)
+            stack.append((name, path, Counter()))
+        hidden = any(x[0] in AROUND for x in stack)
     end_block()
-    return out
+    return out, named
 
 
-def _ancestors(path: str) -> list[str]:
-    """The path and those of the elements around it, inmost first."""
-    out = []
-    while path:
-        out.append(path)
-        path = path.rpartition("/")[0]
-    return out
-
-
-def _tokens(found: list[tuple[str, str, int]]) -> dict[str, list[int]]:
-    """For each token around text: how many blocks it holds, their characters, and those in links."""
-    seen: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
-    for path, text, links in found:
-        for token in _ancestors(path):
-            x = seen[token]
-            x[0] += 1
-            x[1] += len(text)
-            x[2] += links
-    return seen
+def _tokens(path: str) -> list[str]:
+    """The text at ``path`` and the elements around it, outmost first."""
+    return [path[:m.end()] for m in re.finditer("/", path)] + [path]
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """``(host, article, around)`` for the pages ``(host, html)`` of each host.
+    """``(host, article, around)`` for the pages ``(host, html)`` of each host; equal pages count once.
+
+    ``article`` tells whether article and main elements hold at least a third of the text outside links.
+    ``around`` lists the tokens that are no slots for main text:
 
-    ``article`` tells whether the template has an article or main element.  ``around`` lists the tokens of
-    classes that are found on several pages and hold mostly links, which no name gave away.  The occurrence
-    vector of a token over the pages is kept as a sum of one hash for each page and count, which is equal
-    for equal vectors in whatever order it is summed.
+    - elements and texts on several pages, and on a tenth of the host's, that are mostly links;
+    - texts of the template: on three pages or more and on half of the host's, with four fifths of their
+      characters in words that are there on each of these pages, as often;
+    - surroundings by name.
     """
     def start():
         def step(hosts, htmls):
-            total: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0, 0])
+            total: dict[tuple[str, str], list] = {}
             for host, page in zip(hosts.to_pylist(), htmls):
-                page = page.as_py() or ""
-                key = xxhash.xxh3_64_intdigest(page.encode("utf-8", "surrogatepass"))
-                for path, (n, size, links) in _tokens(blocks(page)).items():
-                    x = total[host, path]
+                found, named = blocks(page.as_py() or "")
+                sizes: dict[str, list[int]] = {"": [0, 0]}
+                for path, text, links in found:
+                    for token in ("", *_tokens(path)):
+                        x = sizes.setdefault(token, [0, 0])
+                        x[0] += len(text)
+                        x[1] += links
+                words = {path: Counter(text.split()) for path, text, _ in found}
+                for token, (size, links) in sizes.items():
+                    x = total.setdefault((host, token), [0, 0, 0, True, words.get(token)])
                     x[0] += 1
-                    x[1] += xxhash.xxh3_64_intdigest(b"%d:%d" % (key, n)) >> 33
-                    x[2] += size
-                    x[3] += links
-            return list(zip(*((h, p, *x) for (h, p), x in total.items()))) or [[]] * 6
+                    x[1] += size
+                    x[2] += links
+                    x[3] = x[3] and token in named
+                    if x[4]:
+                        x[4] &= words[token]
+            return list(zip(*((h, t, *x[:4], [f"{k} {w}" for w, n in (x[4] or {}).items() for k in range(n)])
+                              for (h, t), x in total.items())))
         return step
 
-    tokens = map_batches(pages.select("host", "html"),
-                         "host string, path string, pages long, vector long, size long, links long", start)
-    tokens = tokens.groupBy("host", "path").agg(*[F.sum(c).alias(c) for c in ("pages", "vector", "size", "links")])
-    classes = tokens.groupBy("host", "pages", "vector").agg(
-        F.collect_list("path").alias("paths"), F.sum("size").alias("size"), F.sum("links").alias("links"))
-    linked = F.when((F.col("pages") > 1) & (F.col("links") * 2 > F.col("size")), F.col("paths"))
-    return classes.groupBy("host").agg(
-        F.max(F.exists("paths", lambda p: p.rlike(ARTICLE))).alias("article"),
-        F.flatten(F.collect_list(linked)).alias("around"))
+    tokens = map_batches(pages.select("host", "html").distinct(), "host string, token string, pages long, size long, "
+                         "links long, named boolean, words array<string>", start)
+    tokens = tokens.groupBy("host", "token").agg(
+        *[F.sum(c).alias(c) for c in ("pages", "size", "links")], F.min("named").alias("named"),
+        F.collect_list("words").alias("words"))
+    common = F.aggregate("words", F.element_at("words", 1), F.array_intersect)
+    fixed = F.aggregate(common, F.lit(0), lambda n, w: n + F.length(F.substring_index(w, " ", -1)) + 1) * F.col("pages")
+    whole = Window.partitionBy("host")
+    tokens = tokens.withColumn("fixed", fixed).drop("words").select(
+        "*", *[F.max(F.when(F.col("token") == "", F.col(c))).over(whole).alias(f"all_{c}") for c in ("pages", "size", "links")])
+    around = F.expr("""token != '' AND (pages > 1 AND pages * 10 >= all_pages AND links * 2 > size
+        OR pages > 2 AND pages * 2 >= all_pages AND fixed * 5 >= size * 4
+        OR named)""")
+    outer = F.col("token").rlike(r"^(?:(?!(?:article|main)\d)[^/]*/)*(?:article|main)\d+/$")
+    return tokens.groupBy("host").agg(
+        (F.sum(F.when(outer, F.col("size") - F.col("links")).otherwise(0)) * 3
+         >= F.max(F.col("all_size") - F.col("all_links"))).alias("article"),
+        F.collect_list(F.when(around, F.col("token"))).alias("around"))
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -156,8 +175,8 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
 
     Character references are decoded and white space inside a block becomes one space.  A page without
     main text, an empty and a null one have an empty text.  Pages without a host in their address share a
-    template.  A page of a host with articles that has none itself keeps all text outside what surrounds
-    main texts by name or by its share of links.
+    template.  The text is that in the slots of the host's template, and of these the ones in article and
+    main elements where the host keeps its text there and the page has some.
     """
     host = F.lower(F.regexp_extract(F.coalesce(pages[url_col], F.lit("")), HOST, 1)).alias("host")
     rows = pages.select(pages[id_col].cast("long").alias("page_id"), pages[url_col].alias("url"), host,
@@ -167,13 +186,11 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     def start():
         def step(ids, urls, htmls, articles, around):
             texts = []
-            for page, article, linked in zip(htmls, articles, around):
-                found = [(p, t) for p, t, _ in blocks(page.as_py() or "") if "!" not in p]
+            for page, article, left_out in zip(htmls, articles, around):
+                tokens = set(left_out.as_py() or ())
+                found = [(p, t) for p, t, _ in blocks(page.as_py() or "")[0] if tokens.isdisjoint(_tokens(p))]
                 inside = [t for p, t in found if IN_ARTICLE.search(p)] if article.as_py() else []
-                if not inside:
-                    tokens = set(linked.as_py() or ())
-                    inside = [t for p, t in found if not any(a in tokens for a in _ancestors(p))]
-                texts.append("\n".join(inside))
+                texts.append("\n".join(inside or [t for _, t in found]))
             return ids, urls, texts
         return step
 
