@@ -30,14 +30,15 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 #: Elements that a new one of their kind ends, with the elements that this doesn't reach beyond.
 SIBLINGS = {"p": set(), "li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"},
             "td": {"table"}, "th": {"table"}, "option": {"select"}}
-#: Elements that are never main text, those that rarely are, and words in the class, id or role of more of these.
+#: Elements that are never main text, those that are unless they hold it, and words in the class, id or role
+#: of more of the latter.
 AROUND = {"head", "nav", "footer", "aside", "button", "menu"}
 OFTEN_AROUND = {"header", "form", "dialog"}
 WORDS = {"ad", "ads", "advert", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
          "consent", "cookie", "cookies", "footer", "header", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
          "notice", "popup", "promo", "promotion", "related", "search", "share", "sharing", "sidebar", "social", "sponsor",
          "sponsored", "subscribe", "toolbar", "widget"}
-#: Elements whose class doesn't tell them apart.
+#: Elements that no name marks as surroundings, nor any element that holds one of the last two.
 WHOLE = {"html", "body", "main", "article"}
 IN_ARTICLE = re.compile(r"(?:^|/)(?:article|main)\d")
 HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)"
@@ -96,12 +97,14 @@ def blocks(page: str) -> tuple[list[tuple[str, str, int]], set[str]]:
                     if stack[i][0] in SIBLINGS[kind] or kind == "p":
                         break
             label = name
+            if name in ("article", "main"):
+                named.difference_update(path for _, path, _ in stack)
             if rest and name not in WHOLE:
                 label += "".join("." + w for v in CLASS.findall(rest) for w in LETTERS.findall(v.lower()))
             inside = stack[-1][2]
             inside[label] += 1
             path = f"{stack[-1][1]}{label}{inside[label]}/"
-            if name in OFTEN_AROUND or (rest and any(
+            if name in OFTEN_AROUND or (rest and name not in WHOLE and any(
                     w in WORDS for v in NAMES.findall(rest) for w in LETTERS.findall(v.lower()))):
                 named.add(path)
             stack.append((name, path, Counter()))
@@ -124,7 +127,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
     - elements and texts on several pages, and on a tenth of the host's, that are mostly links;
     - texts of the template: on three pages or more and on half of the host's, with four fifths of their
       characters in words that are there on each of these pages, as often;
-    - surroundings by name.
+    - surroundings by name, unless they hold three quarters of the host's text.
     """
     def start():
         def step(hosts, htmls):
@@ -162,7 +165,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
         "*", *[F.max(F.when(F.col("token") == "", F.col(c))).over(whole).alias(f"all_{c}") for c in ("pages", "size", "links")])
     around = F.expr("""token != '' AND (pages > 1 AND pages * 10 >= all_pages AND links * 2 > size
         OR pages > 2 AND pages * 2 >= all_pages AND fixed * 5 >= size * 4
-        OR named)""")
+        OR named AND size * 4 < all_size * 3)""")
     outer = F.col("token").rlike(r"^(?:(?!(?:article|main)\d)[^/]*/)*(?:article|main)\d+/$")
     return tokens.groupBy("host").agg(
         (F.sum(F.when(outer, F.col("size") - F.col("links")).otherwise(0)) * 3
