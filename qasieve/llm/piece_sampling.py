@@ -1,7 +1,7 @@
 """Sampled SentencePiece segmentation by forward filtering and backward sampling.
 
-The lattice of a unit (a word with the space before it, a line end, or a single space) has an edge for
-each piece that matches part of it.  The forward pass sums the weights of all paths to each place; the
+The lattice of a unit (a word with all spaces before it, a line end, or the spaces before one) has an edge
+for each piece that matches part of it.  The forward pass sums the weights of all paths to each place; the
 backward pass draws the last piece of a path by its share of that sum, then goes on from where it starts.
 So each segmentation is drawn with its exact share of the total weight.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from qasieve.llm.common import map_batches
 
-UNIT = re.compile(r" ?[^ \n]+| |\n")
+UNIT = re.compile(r" *[^ \n]+| +|\n")
 #: Units that are sampled at a time.
 BLOCK = 150_000
 #: Units whose lattice is kept for later texts; all are forgotten when there are more.
