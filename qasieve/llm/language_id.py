@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from qasieve.llm.common import map_batches, row_key
@@ -72,9 +72,9 @@ def document_frequencies(texts: DataFrame) -> np.ndarray:
 
 
 def _counted():
-    def step(texts, langs):
+    def step(mixed, langs, texts):
         found = [gram_counts(x.as_py() or "") for x in texts]
-        return langs, [grams.tobytes() for grams, _ in found], [n.tobytes() for _, n in found]
+        return mixed, langs, [grams.tobytes() for grams, _ in found], [n.tobytes() for _, n in found]
     return step
 
 
@@ -83,20 +83,28 @@ def fit_language_model(labelled: DataFrame, sample: int = 4000, epochs: int = 3,
     """Learn from ``labelled (text, lang)``; rows with a null language are ignored.
 
     Document frequencies cover all rows.  Weights are fitted by follow-the-regularised-leader with
-    elastic-net penalties on at most ``sample`` different texts, drawn by a hash; every fifth of them is
-    left out and sets the temperature, so that scores match the share of right predictions.
+    elastic-net penalties on at most ``sample`` different texts of each language, those with the lowest
+    hashes; every fifth of them is left out and sets the temperature, so that scores match the share of right
+    predictions.
     """
     labelled = labelled.where("lang IS NOT NULL").select(F.col("text").cast("string").alias("text"), "lang")
     df = document_frequencies(labelled.select("text"))
     idf = np.log((1 + df[-1]) / (1 + df[:-1])) + 1
-    languages = [r[0] for r in labelled.select("lang").distinct().orderBy("lang").collect()]
     hashed = labelled.select("text", "lang", F.xxhash64("text").alias("h"))
-    last = hashed.select("h").distinct().orderBy("h").limit(sample).agg(F.max("h")).first()[0]
-    drawn = hashed.where(F.col("h") <= last).dropDuplicates(["h"]) if last is not None else hashed
-    rows = map_batches(drawn.select("text", "lang"), "lang string, grams binary, n binary", _counted).collect()
+    sizes = hashed.groupBy("lang").agg(F.approx_count_distinct("h").alias("n")).orderBy("lang").collect()
+    languages = [lang for lang, _ in sizes]
+    # Hashes are spread evenly, so those below the cut-off are about twice ``sample``.
+    cuts = [(lang, min(2**63 - 1, 2**64 * (2 * sample + 100) // max(n, 1) - 2**63)) for lang, n in sizes]
+    cuts = labelled.sparkSession.createDataFrame(cuts, "lang string, cut long")
+    near = hashed.join(F.broadcast(cuts), "lang").where("h <= cut").dropDuplicates(["lang", "h"])
+    drawn = near.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("h"))).where(
+        F.col("place") <= sample)
+    rows = map_batches(drawn.select(F.xxhash64("h", "lang"), "lang", "text"),
+                       "mixed long, lang string, grams binary, n binary", _counted).collect()
+    rows.sort(key=lambda r: (r["mixed"], r["lang"]))  # languages take turns
     model = LanguageModel(languages, idf, np.zeros((1 << BITS, max(1, len(languages)))))
     known = []
-    for lang, grams, counts in rows:
+    for _, lang, grams, counts in rows:
         grams = np.frombuffer(grams, np.int64)
         known.append((grams, model.features(grams, np.frombuffer(counts, np.int64)), languages.index(lang)))
     z, n = np.zeros_like(model.weights), np.zeros_like(model.weights)
