@@ -74,7 +74,8 @@ def document_frequencies(texts: DataFrame) -> np.ndarray:
 def _counted():
     def step(mixed, langs, texts):
         found = [gram_counts(x.as_py() or "") for x in texts]
-        return mixed, langs, [grams.tobytes() for grams, _ in found], [n.tobytes() for _, n in found]
+        return mixed, langs, [grams.astype("<u2").tobytes() for grams, _ in found], [
+            n.astype("<u4").tobytes() for _, n in found]
     return step
 
 
@@ -103,15 +104,15 @@ def fit_language_model(labelled: DataFrame, sample: int = 4000, epochs: int = 3,
                        "mixed long, lang string, grams binary, n binary", _counted).collect()
     rows.sort(key=lambda r: (r["mixed"], r["lang"]))  # languages take turns
     model = LanguageModel(languages, idf, np.zeros((1 << BITS, max(1, len(languages)))))
-    known = []
-    for _, lang, grams, counts in rows:
-        grams = np.frombuffer(grams, np.int64)
-        known.append((grams, model.features(grams, np.frombuffer(counts, np.int64)), languages.index(lang)))
+    known = [(np.frombuffer(grams, "<u2"), np.frombuffer(counts, "<u4"), languages.index(lang))
+             for _, lang, grams, counts in rows]
+    del rows
     z, n = np.zeros_like(model.weights), np.zeros_like(model.weights)
     for _ in range(epochs):
-        for i, (found, x, label) in enumerate(known):
+        for i, (found, counts, label) in enumerate(known):
             if i % 5 == 0:
                 continue
+            x = model.features(found, counts)
             old_n, old_z = n[found], z[found]
             w = _leader(old_z, old_n, rate, smoothing, l1, l2)
             p = softmax(x @ w)
@@ -120,7 +121,7 @@ def fit_language_model(labelled: DataFrame, sample: int = 4000, epochs: int = 3,
             z[found] = old_z + g - (np.sqrt(old_n + g * g) - np.sqrt(old_n)) / rate * w
             n[found] = old_n + g * g
     model.weights = _leader(z, n, rate, smoothing, l1, l2)
-    held = [(x @ model.weights[found], label) for i, (found, x, label) in enumerate(known) if i % 5 == 0]
+    held = [(model.features(found, counts) @ model.weights[found], label) for found, counts, label in known[::5]]
     if held:
         losses = {t: sum(-np.log(max(softmax(s / t)[label], 1e-12)) for s, label in held)
                   for t in np.geomspace(0.05, 5, 41)}
