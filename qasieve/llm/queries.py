@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qasieve.llm import (
-    chunk_recipes, language_id, line_duplicates, near_duplicates, packing, page_templates,
-    piece_sampling, quality, secret_ledger, vector_links,
+    chunk_recipes, filter_audit, language_id, line_duplicates, near_duplicates, packing, page_templates,
+    periodic_runs, piece_sampling, quality, secret_ledger, top_products, vector_links,
 )
 from qasieve.llm.common import read, stage
 
@@ -103,3 +103,32 @@ def main_texts(spark: SparkSession, root: str) -> DataFrame:
     """The article text of each page, without what surrounds it."""
     return page_templates.main_text(read(spark, root, "pages")).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best inner products with other rows of ``embeddings``, for every hundredth of its ids."""
+    vectors = read(spark, root, "embeddings")
+    return top_products.top_products(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The runs in each document: how many, the one with the most periods, and digests to compare results by.
+
+    Of runs with equally many periods the first counts, then the one with the shorter period.
+    """
+    lines = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    lines = F.when(F.size("runs") > 0, F.concat(lines, F.lit("\n"))).otherwise("")
+    best = F.array_min(F.transform("runs", lambda r: F.struct(
+        (-r["length"] / r["period"]).alias("order"), r["start"], r["period"], r["length"])))
+    found = periodic_runs.periodic_runs(docs).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), best.alias("best"),
+        F.sha2(lines.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+    return found.select(
+        "doc_id", "n_runs", "best.start", "best.length", "best.period",
+        F.expr("best.length * 1000 div best.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five text filters removes from ``documents``, by language, in every order of the filters."""
+    return filter_audit.audited_filters(read(spark, root, "documents"), read(spark, root, "labels"))
