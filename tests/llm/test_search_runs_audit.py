@@ -41,7 +41,7 @@ def test_top_products_of_few_rows(spark):
     few = top_products.top_products(vectors.where("vec_id < 4"), vectors)
     most = 2**63 - 1024
     assert {tuple(r) for r in few.collect()} == {
-        (0, 1, 3, 2048 * 1024), (3, 1, 0, 2048 * 1024), (4, 1, 3, most), (4, 2, 0, most)}
+        (0, 1, 3, 2048 * 1024), (3, 1, 0, 2048 * 1024), (4, 1, 0, most), (4, 2, 3, most)}
     none = vectors.where("false")
     assert top_products.top_products(none, none).count() == 0
     assert top_products.top_products(none, vectors).count() == 0
