@@ -47,6 +47,7 @@ TABLES = {
     "tags": TAGS,
     "post_links": POST_LINKS,
     "dump_lines": DUMP_LINES,
+    "community_dump_lines": DUMP_LINES,
     "index_pages": INDEX_PAGES,
     "post_history": POST_HISTORY,
 }

@@ -41,6 +41,14 @@ def build_session(master: str | None = None, app_name: str = "qasieve",
     return builder.getOrCreate()
 
 
+def case_sensitive(spark: SparkSession) -> SparkSession:
+    """A session on the same cluster that takes column names differing by case for different ones."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    session.conf.set("spark.sql.caseSensitive", "true")
+    return session
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and staged tables.
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,12 +39,20 @@ def xml_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
 def read_xml_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line of the files below ``root`` as ``file_key, line_no, line``.
 
-    ``file_key`` is the file's path relative to ``root``.  A distributed text
-    read does not know line numbers, so ``line_no`` is NULL here; tables of
-    dump lines that carry them come from the extraction step.
+    ``file_key`` is the file's path relative to ``root``.  Large files are read
+    by many tasks, none of which knows how many lines come before its own.  So
+    the lines of each split are counted first; a line's number is its place in
+    its split plus the lines of the file's earlier splits.  Lines end with a line
+    feed, and a carriage return before it stays in ``line``.
     """
     base = root.rstrip("/")
-    text = (spark.read.option("recursiveFileLookup", "true").text(base)
-            .select(F.col("_metadata.file_path").alias("_path"), F.col("value").alias("line")))
+    # Row ids count up within a task, and a task reads a split from its start to its end.
+    text = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(base)
+            .select(F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_start"),
+                    F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line")))
+    splits = text.groupBy("_path", "_start").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
     key = F.regexp_replace(F.col("_path"), r"^.*?" + re.escape(base.split("://")[-1]) + "/", "")
-    return text.select(key.alias("file_key"), F.lit(None).cast("bigint").alias("line_no"), "line")
+    return text.join(splits, ["_path", "_start"]).select(
+        key.alias("file_key"), (F.col("_row") - F.col("_first") + F.col("_before") + 1).alias("line_no"), "line")
