@@ -103,8 +103,8 @@ def _top_tag_occurrences(cur_posts: DataFrame, tags: DataFrame, k: int) -> DataF
     ).drop("_top")
 
 
-def tagged_posts(cur_posts: DataFrame, tags: DataFrame, k: int = 100) -> DataFrame:
-    """Every post once per top-tag occurrence, or once with NULL tag.
+def tagged_posts(cur_posts: DataFrame, tags: DataFrame, k: int = 100, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Every post once per top-tag occurrence, or once with NULL tag; ``carry`` names more columns to keep.
 
     A post with n top-tag occurrences gives max(1, n) rows.  The filter runs
     inside each row's array and ``explode_outer`` keeps untagged posts, so
@@ -112,10 +112,10 @@ def tagged_posts(cur_posts: DataFrame, tags: DataFrame, k: int = 100) -> DataFra
     """
     t = _top_tag_occurrences(cur_posts, tags, k)
     e = t.select("_Id", "_ParentId", "_Score", "_PostTypeId", "_OwnerUserId",
-                 F.explode_outer("top_tags").alias("_PostTag"))
+                 F.explode_outer("top_tags").alias("_PostTag"), *carry)
     return e.select("_Id", "_ParentId", "_Score", "_PostTypeId", "_OwnerUserId",
                     F.when(F.col("_PostTag").isNotNull(), F.col("_Id")).alias("_PostId"),
-                    "_PostTag")
+                    "_PostTag", *carry)
 
 
 def with_reputation(tagged: DataFrame, cur_users: DataFrame) -> DataFrame:
@@ -137,6 +137,20 @@ def post_facts(posts: DataFrame, tags: DataFrame, users: DataFrame, k: int = 100
     return with_reputation(tagged_posts(cur, tags, k), cur_u)
 
 
+def questions_with_tag(cur_posts: DataFrame, tags: DataFrame, cur_users: DataFrame, tag: str,
+                       k: int = 100) -> DataFrame:
+    """The ids of posts with ``tag`` in the facts table, without building the facts of other tags.
+
+    Tag strings that can't hold the tag are left out before any is decoded.  A tag outside the top k has
+    no facts, and so no questions here.
+    """
+    packed = F.col("_Tags")
+    likely = cur_posts.where(packed.contains(tag) | packed.contains("&")).select("_Id", "_OwnerUserId", "_Tags")
+    tagged = with_tag_arrays(likely).withColumn("_top", top_tag_names(tags, k))
+    tagged = tagged.where(F.array_contains("tags", tag) & F.array_contains("_top", tag))
+    return tagged.join(cur_users.select(F.col("_Id").alias("_OwnerUserId")), "_OwnerUserId", "left_semi").select("_Id")
+
+
 def tag_slice(facts: DataFrame, tag: str = "java") -> DataFrame:
     """The facts of one tag, compared exactly (``'Java'`` matches nothing for ``java``)."""
     return facts.where(F.col("_PostTag") == F.lit(tag))

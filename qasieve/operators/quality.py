@@ -83,6 +83,13 @@ def tag_quality_by_question(facts: DataFrame, max_score: int = MAX_SCORE,
     return scores.join(tags, "_ParentId").select("_PostTag", *scores.columns)
 
 
+def tag_quality_of_one(answers: DataFrame, tag: str, max_score: int = MAX_SCORE,
+                       min_reputation: int = MIN_REPUTATION) -> DataFrame:
+    """:func:`tag_quality_tables` of one tag, from the answer facts of its questions."""
+    scores = _quality(answers, ["_ParentId"], max_score, min_reputation)
+    return scores.select(F.lit(tag).alias("_PostTag"), *scores.columns)
+
+
 def _quality(answers: DataFrame, keys: list[str], max_score: int, min_reputation: int) -> DataFrame:
     low = low_quality(max_score=max_score, min_reputation=min_reputation)
     agg = answers.groupBy(*keys).agg(

@@ -129,28 +129,48 @@ def reputation_band_scores(spark: SparkSession, root: str) -> DataFrame:
     return quality.reputation_band_scores(answers_by_tag(spark, root))
 
 
+def quality_of_tag(spark: SparkSession, root: str, tag: str, k: int = 100) -> DataFrame:
+    """The rows of :func:`tag_quality` for one tag, from its own questions and their answers alone.
+
+    The tag picks the questions first.  Only answers to those meet their authors; the facts of other tags
+    are never built.
+    """
+    posts = _cur_posts(spark, root, facts.FACT_POST_COLUMNS)
+    users = current.current_users(read_table(spark, root, "users"), ["_Id", "_Reputation", "_LastAccessDate"])
+    tags = read_table(spark, root, "tags")
+    questions = facts.questions_with_tag(posts, tags, users, tag, k)
+    answers = posts.where("_PostTypeId = 2 AND _ParentId IS NOT NULL").join(
+        questions.select(F.col("_Id").alias("_ParentId")), "_ParentId", "left_semi")
+    return quality.tag_quality_of_one(facts.with_reputation(facts.tagged_posts(answers, tags, k), users), tag)
+
+
+def _series(rows: DataFrame, value: str) -> DataFrame:
+    return rows.select("_PostTag", "_ParentId", F.col(value).alias("_avgscore"))
+
+
 def before_series(spark: SparkSession, root: str, tag: str = reports.DEFAULT_TAG) -> DataFrame:
     """One tag's first 1000 per-question means before cleaning."""
-    return reports.before_series(avg_score_before(spark, root), tag)
+    return reports.before_series(_series(quality_of_tag(spark, root, tag), "avg_before"), tag)
 
 
 def after_series(spark: SparkSession, root: str, tag: str = reports.DEFAULT_TAG) -> DataFrame:
     """One tag's first 1000 per-question means after cleaning."""
-    return reports.after_series(avg_score_after(spark, root), tag)
+    rows = quality_of_tag(spark, root, tag).where("answers > removed")
+    return reports.after_series(_series(rows, "avg_after"), tag)
 
 
 def cleanup_candidates(spark: SparkSession, root: str, tag: str = reports.DEFAULT_TAG) -> DataFrame:
     """The seven questions of one tag that gain most from cleaning."""
-    return reports.cleanup_candidates(score_improvement(spark, root), tag)
+    rows = quality_of_tag(spark, root, tag).where(F.col("improvement").isNotNull())
+    return reports.cleanup_candidates(rows.withColumnRenamed("improvement", "_improvement"), tag)
 
 
 def score_comparison(spark: SparkSession, root: str, tag: str = reports.DEFAULT_TAG) -> DataFrame:
     """Before and after series of one tag, labelled."""
-    q = tag_quality(spark, root)
-    before = q.select("_PostTag", "_ParentId", F.col("avg_before").alias("_avgscore"))
-    after = q.where(F.col("avg_after").isNotNull()).select(
-        "_PostTag", "_ParentId", F.col("avg_after").alias("_avgscore"))
-    return reports.score_comparison(before, after, tag)
+    ensure_checkpoint_dir(spark)
+    rows = quality_of_tag(spark, root, tag).checkpoint(eager=True)  # read for both series
+    return reports.score_comparison(
+        _series(rows, "avg_before"), _series(rows.where(F.col("avg_after").isNotNull()), "avg_after"), tag)
 
 
 def question_links(spark: SparkSession, root: str, tag: str = reports.DEFAULT_TAG,
@@ -162,7 +182,8 @@ def question_links(spark: SparkSession, root: str, tag: str = reports.DEFAULT_TA
 def tag_report(spark: SparkSession, root: str, tag: str = reports.DEFAULT_TAG,
                base: str = QUESTION_BASE) -> DataFrame:
     """Dashboard rows of one tag: series Before, After and Posts, with links."""
-    rows = tag_quality(spark, root).where(F.col("_PostTag") == tag).checkpoint(eager=True)  # read for three series
+    ensure_checkpoint_dir(spark)
+    rows = quality_of_tag(spark, root, tag).checkpoint(eager=True)  # read for three series
     return reports.tag_report(rows, tag, base)
 
 

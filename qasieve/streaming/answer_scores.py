@@ -1,111 +1,54 @@
 """Per-question mean answer scores kept current with work proportional to each batch.
 
-Three streaming queries, each reading only its own micro-batch:
-
-1. per post, a state store entry remembers the contribution its latest
-   version makes to its question (score weight, question id); when a newer
-   version arrives the query emits a retraction of the old contribution and
-   the new one, so score changes, moved answers and late or repeated rows
-   need no look at the history; the deltas go to a Spark file sink, whose
-   commit log makes them exactly-once for the next query;
-2. a streaming aggregation sums the deltas per question;
-3. the facts stream keeps each question's top tags.
-
-Reading the result joins the per-question sums with the question tags.
+The facts table of the stream tells what each micro-batch changed: the old and the new facts of every post
+with a newer version.  Old answer facts are taken off their question's sums and new ones are added, so score
+changes, moved answers and late or repeated rows need no look at the history.
 """
 
 from __future__ import annotations
 
-import html
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from qasieve.operators import current, facts
+from qasieve.operators.facts import FACT_POST_COLUMNS
 from qasieve.schemas import ANSWER
 from qasieve.streaming import jobs
-from qasieve.streaming.batches import latest_by_batch, read_batches, write_batch
+from qasieve.streaming.batches import merge_batch, read_merged
 
-DELTA = T.StructType([T.StructField("_ParentId", T.LongType()), T.StructField("weighted", T.DoubleType()),
-                      T.StructField("weight", T.LongType())])
-STATE = T.StructType([T.StructField("version", T.LongType()), T.StructField("parent", T.LongType()),
-                      T.StructField("weighted", T.DoubleType()), T.StructField("weight", T.LongType())])
-SUMS = T.StructType([T.StructField("_ParentId", T.LongType()), T.StructField("weighted", T.DoubleType()),
-                     T.StructField("weight", T.LongType())])
+SUMS = T.StructType([T.StructField(n, T.LongType()) for n in ("_ParentId", "total", "scored", "answers")])
 
 
-def _tag_weight(packed, top: frozenset) -> int:
-    """Fact rows an answer makes: one per top-tag occurrence in its own tags, at least one."""
-    if packed is None or packed == "":
-        return 1
-    names = html.unescape(packed).strip(">").strip("<").split("><")
-    return max(1, sum(1 for n in names if n in top))
+def score_changes(changes: DataFrame) -> DataFrame:
+    """What fact changes add to each question's sum of scores, scored answers and answers."""
+    answers = changes.where((F.col("_PostTypeId") == ANSWER) & F.col("_ParentId").isNotNull() & F.col("_known"))
+    scored = F.when(F.col("_Score").isNotNull(), F.col("_sign")).otherwise(0)
+    return answers.groupBy("_ParentId").agg(
+        F.coalesce(F.sum(F.col("_Score") * F.col("_sign")), F.lit(0)).alias("total"),
+        F.sum(scored).alias("scored"), F.sum("_sign").alias("answers"))
 
 
-def _contributions(top: frozenset):
-    def step(key, batches, state):
-        best = None
-        for pdf in batches:
-            i = int(pdf["version"].to_numpy().argmax())
-            row = pdf.iloc[i]
-            if best is None or row["version"] > best["version"]:
-                best = row
-        old = state.get if state.exists else None
-        if old is not None and old[0] >= best["version"]:
-            return
-        out = []
-        if old is not None and old[3] > 0:
-            out.append((old[1], -old[2], -old[3]))
-        parent = best["_ParentId"]
-        if best["_PostTypeId"] == ANSWER and not pd.isna(parent) and bool(best["known_owner"]):
-            w = _tag_weight(best["_Tags"], top)
-            weighted = float(best["_Score"]) * w
-            out.append((int(parent), weighted, w))
-            state.update((int(best["version"]), int(parent), weighted, w))
-        else:
-            state.update((int(best["version"]), None, 0.0, 0))
-        if out:
-            yield pd.DataFrame(out, columns=["_ParentId", "weighted", "weight"])
-    return step
+def _added(present: DataFrame, changes: DataFrame) -> DataFrame:
+    return present.unionByName(changes).groupBy("_ParentId").agg(
+        *[F.sum(c).alias(c) for c in ("total", "scored", "answers")])
 
 
 def run_answer_scores(posts: DataFrame, tags: DataFrame, users: DataFrame, out_root: str,
-                      k: int = 100) -> None:
-    """Run the three queries over the available posts (resumable from ``out_root``)."""
-    spark = posts.sparkSession
-    # The k top names (bounded by k) are needed inside the per-post step.
-    top = frozenset(r["_TagName"] for r in facts.top_tags(tags, k).select("_TagName").collect())
-    known = current.current_users(users, ["_Id", "_Reputation", "_LastAccessDate"]).select(
-        F.col("_Id").alias("_UserId"))
-    p = posts.select("_Id", "_PostTypeId", "_ParentId", "_Score", "_OwnerUserId", "_Tags",
-                     F.unix_micros("_LastActivityDate").alias("version"))
-    p = p.join(known, F.col("_OwnerUserId") == F.col("_UserId"), "left").select(
-        "_Id", "_PostTypeId", "_ParentId", "_Score", "_Tags", "version",
-        F.col("_UserId").isNotNull().alias("known_owner"))
-    deltas = p.groupBy("_Id").applyInPandasWithState(
-        _contributions(top), DELTA, STATE, "append", GroupStateTimeout.NoTimeout)
-    q1 = (deltas.writeStream.format("parquet").option("path", f"{out_root}/deltas")
-          .option("checkpointLocation", f"{out_root}/_checkpoint/deltas").outputMode("append")
-          .trigger(availableNow=True).start())
-    q1.awaitTermination()
-
-    sums = (spark.readStream.schema(DELTA).parquet(f"{out_root}/deltas").groupBy("_ParentId")
-            .agg(F.sum("weighted").alias("weighted"), F.sum("weight").alias("weight")))
+                      k: int = 100, ids_per_range: int = 1_000_000) -> None:
+    """Keep facts and question sums current over the available posts (resumable from ``out_root``)."""
+    merge_facts = jobs.facts_sink(tags, users, out_root, k, ids_per_range)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_root}/sums", batch_id)
+        changes = score_changes(merge_facts(batch, batch_id))
+        merge_batch(changes, f"{out_root}/sums", batch_id, _added, ids_per_range, SUMS, key="_ParentId")
 
-    jobs._run(sums, sink, f"{out_root}/_checkpoint/sums", output_mode="update", cache_batch=False)
-    jobs.run_post_facts(posts, tags, users, f"{out_root}/facts", f"{out_root}/_checkpoint/facts", k)
+    jobs._run(posts.select(*FACT_POST_COLUMNS), sink, f"{out_root}/_checkpoint/scores")
 
 
 def read_answer_scores(spark: SparkSession, out_root: str) -> DataFrame:
     """Per (top tag, question): the mean score of its answers' latest versions."""
-    sums = latest_by_batch(read_batches(spark, f"{out_root}/sums", SUMS), ["_ParentId"])
-    question_tags = jobs.read_post_facts(spark, f"{out_root}/facts").where(
-        F.col("_PostTag").isNotNull()).select(F.col("_Id").alias("_QId"), "_PostTag").distinct()
-    j = sums.where(F.col("weight") > 0).join(question_tags, F.col("_ParentId") == F.col("_QId"))
-    return j.select("_PostTag", "_ParentId", (F.col("weighted") / F.col("weight")).alias("_avgscore"))
+    sums = read_merged(spark, f"{out_root}/sums", SUMS).where("answers > 0")
+    question_tags = jobs.read_post_facts(spark, out_root).where("_PostTag IS NOT NULL").select(
+        F.col("_Id").alias("_ParentId"), "_PostTag").distinct()
+    return sums.join(question_tags, "_ParentId").select(
+        "_PostTag", "_ParentId", F.try_divide("total", "scored").alias("_avgscore"))

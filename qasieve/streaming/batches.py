@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -58,21 +58,37 @@ def _ranges(spark: SparkSession, root: str, before: int | None = None) -> dict[s
     return {name: path for name, (_, path) in newest.items()}
 
 
-def merge_batch(rows: DataFrame, root: str, batch_id: int, merge: Callable[[DataFrame], DataFrame],
-                ids_per_range: int) -> None:
+def range_number(key: str, ids_per_range: int) -> Column:
+    """The id range that a row belongs to; rows without an id have one of their own."""
+    return F.coalesce(F.floor(F.col(key) / ids_per_range), F.lit(-1)).cast("long")
+
+
+def present_rows(rows: DataFrame, root: str, batch_id: int, ids_per_range: int, schema: StructType,
+                 key: str = "_Id") -> DataFrame:
+    """What the table at ``root`` held before this batch in the id ranges that ``rows`` touch."""
+    spark = rows.sparkSession
+    touched = {f"{RANGE_COLUMN}={r[0]}" for r in rows.select(range_number(key, ids_per_range)).distinct().collect()}
+    return _read(spark, root, [p for name, p in _ranges(spark, root, batch_id).items() if name in touched], schema)
+
+
+def merge_batch(rows: DataFrame, root: str, batch_id: int, merge: Callable[[DataFrame, DataFrame], DataFrame],
+                ids_per_range: int, schema: StructType | None = None, key: str = "_Id") -> None:
     """Merge one micro-batch into the table at ``root``, unless this batch already committed.
 
-    The table is split into ranges of ``_Id``.  Those that the batch touches are
+    The table is split into ranges of ``key``.  Those that the batch touches are
     written anew, as ``merge`` of their present rows and the batch's; the others
     stay as they are.  Posts mostly change while they are new, so a batch touches
-    few ranges.
+    few ranges.  ``schema`` is the table's, if ``rows`` have another one.
     """
-    spark = rows.sparkSession
-    number = F.coalesce(F.floor(F.col("_Id") / ids_per_range), F.lit(-1)).cast("long")
-    touched = {f"{RANGE_COLUMN}={r[0]}" for r in rows.select(number).distinct().collect()}
-    present = [p for name, p in _ranges(spark, root, batch_id).items() if name in touched]
-    merged = merge(_read(spark, root, present, rows.schema).unionByName(rows))
-    storage.write_once(merged.withColumn(RANGE_COLUMN, number), batch_path(root, batch_id), [RANGE_COLUMN])
+    present = present_rows(rows, root, batch_id, ids_per_range, schema or rows.schema, key)
+    merged = merge(present, rows).withColumn(RANGE_COLUMN, range_number(key, ids_per_range))
+    # Without this, every task would write a small file into every range.
+    storage.write_once(merged.hint("rebalance", RANGE_COLUMN), batch_path(root, batch_id), [RANGE_COLUMN])
+
+
+def next_batch(spark: SparkSession, root: str) -> int:
+    """The number of the batch after the last one that committed."""
+    return max(_committed(spark, root), default=-1) + 1
 
 
 def read_merged(spark: SparkSession, root: str, schema: StructType) -> DataFrame:

@@ -21,7 +21,7 @@ from qasieve.operators import current, facts, validation
 from qasieve.operators.facts import FACT_COLUMNS
 from qasieve.schemas import QUESTION
 from qasieve.sources import dump_xml, storage
-from qasieve.streaming.batches import (BATCH_COLUMN, batch_path, latest_by_batch, merge_batch,
+from qasieve.streaming.batches import (BATCH_COLUMN, batch_path, latest_by_batch, merge_batch, present_rows,
                                        read_batches, read_merged, stream_source_path, write_batch)
 
 
@@ -64,7 +64,8 @@ def run_current_posts(posts: DataFrame, out_root: str, checkpoint: str,
     newer one and exact copies change nothing.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch, f"{out_root}/table", batch_id, current.current_posts, ids_per_range)
+        merge_batch(batch, f"{out_root}/table", batch_id,
+                    lambda present, rows: current.current_posts(present.unionByName(rows)), ids_per_range)
 
     _run(posts, sink, checkpoint)
 
@@ -124,45 +125,61 @@ def _with_marker(rows: DataFrame, keys: DataFrame) -> DataFrame:
             .unionByName(marks.withColumn("_marker", F.lit(True))))
 
 
-FACTS_OUT = T.StructType(list(schemas.FACTS.fields) + [T.StructField("_marker", T.BooleanType())])
+# The facts table of a stream keeps every post, so that a late older version is known to be older:
+# ``_known`` is false for posts of unknown authors, which have no facts.
+FACTS_TABLE = T.StructType(list(schemas.FACTS.fields) + [
+    T.StructField(current.POSTS_VERSION, T.TimestampType()), T.StructField("_known", T.BooleanType())])
+FACT_CHANGES = T.StructType(list(FACTS_TABLE.fields) + [T.StructField("_sign", T.IntegerType())])
+
+
+def facts_sink(tags: DataFrame, users: DataFrame, out_root: str, k: int = 100,
+               ids_per_range: int = 1_000_000) -> Callable[[DataFrame, int], DataFrame]:
+    """A sink that merges the facts of arriving posts into the table at ``out_root``.
+
+    It returns what the micro-batch changed: the old facts of each post that got a newer version, with
+    ``_sign`` -1, and its new ones, with 1.  These are written before the table, and both only once for
+    each batch, so a restart repeats neither.
+    """
+    cur_users = current.current_users(users, ["_Id", "_Reputation", "_LastAccessDate"]).select(
+        F.col("_Id").alias("_OwnerUserId"), F.col("_Reputation").alias("_UserReputation"), F.lit(True).alias("_found"))
+
+    def sink(batch: DataFrame, batch_id: int) -> DataFrame:
+        latest = current.current_posts(batch, facts.FACT_POST_COLUMNS)
+        present = present_rows(batch, f"{out_root}/facts", batch_id, ids_per_range, FACTS_TABLE)
+        before = present.groupBy("_Id").agg(F.max(current.POSTS_VERSION).alias("_before"))
+        newer = latest.join(before, "_Id", "left").where(
+            F.col("_before").isNull() | (F.col(current.POSTS_VERSION) > F.col("_before"))).drop("_before")
+        rows = facts.tagged_posts(newer, tags, k, carry=(current.POSTS_VERSION,)).join(cur_users, "_OwnerUserId", "left")
+        rows = rows.withColumn("_known", F.col("_found").isNotNull()).select(*FACTS_TABLE.fieldNames())
+        old = present.join(newer.select("_Id"), "_Id", "left_semi").select(*FACTS_TABLE.fieldNames())
+        write_batch(old.withColumn("_sign", F.lit(-1)).unionByName(rows.withColumn("_sign", F.lit(1))),
+                    f"{out_root}/changes", batch_id)
+        changes = storage.read_once(batch.sparkSession, batch_path(f"{out_root}/changes", batch_id), FACT_CHANGES)
+
+        def replaced(table: DataFrame, changes: DataFrame) -> DataFrame:
+            new = changes.where("_sign = 1").drop("_sign")
+            return table.join(new.select("_Id").distinct(), "_Id", "left_anti").select(*new.columns).unionByName(new)
+
+        merge_batch(changes, f"{out_root}/facts", batch_id, replaced, ids_per_range, FACTS_TABLE)
+        return changes
+
+    return sink
 
 
 def run_post_facts(posts: DataFrame, tags: DataFrame, users: DataFrame, out_root: str,
                    checkpoint: str, k: int = 100) -> None:
     """Keep the facts table current as posts arrive.
 
-    A stateful streaming aggregation keeps, per post, its latest version of
-    the seven columns the facts need (no bodies), and in update mode emits
-    that latest version for every post the micro-batch touched; an older
-    version arriving late re-emits the unchanged latest one.  The sink builds
-    those posts' facts (tags and users are read whole) and replaces their
-    earlier facts, so each micro-batch costs work in proportion to its own
-    size, not to the history.
+    Each micro-batch builds the facts of the posts to which it brings a newer
+    version (tags and users are read whole) and rewrites only the id ranges
+    that hold them.  Bodies are never read.
     """
-    cur_users = current.current_users(users, ["_Id", "_Reputation", "_LastAccessDate"])
-    cols = [c for c in facts.FACT_POST_COLUMNS if c != "_Id"]
-    latest = (posts.select(*facts.FACT_POST_COLUMNS).groupBy("_Id")
-              .agg(F.max_by(F.struct(*cols), F.col(current.POSTS_VERSION)).alias("_v"))
-              .select("_Id", *[F.col(f"_v.{c}").alias(c) for c in cols]))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        # The batch's latest versions are written once (seven narrow columns)
-        # and the facts are built from that copy.
-        path = batch_path(f"{out_root}/latest", batch_id)
-        storage.write_once(batch, path)
-        touched = storage.read_once(batch.sparkSession, path)
-        rows = facts.with_reputation(facts.tagged_posts(touched, tags, k), cur_users)
-        write_batch(_with_marker(rows, touched.select("_Id")), f"{out_root}/facts", batch_id)
-
-    # The sink reads its batch once (the write below); caching an aggregated
-    # micro-batch would only hold state-store output in memory.
-    _run(latest, sink, checkpoint, output_mode="update", cache_batch=False)
+    sink = facts_sink(tags, users, out_root, k)
+    _run(posts.select(*facts.FACT_POST_COLUMNS), sink, checkpoint)
 
 
 def read_post_facts(spark: SparkSession, out_root: str) -> DataFrame:
-    log = read_batches(spark, f"{out_root}/facts", FACTS_OUT)
-    rows = latest_by_batch(log, ["_Id"])
-    return rows.where(~F.col("_marker")).select(*FACT_COLUMNS)
+    return read_merged(spark, f"{out_root}/facts", FACTS_TABLE).where("_known").select(*FACT_COLUMNS)
 
 
 FINDINGS_OUT = T.StructType([T.StructField("_Id", T.LongType()), T.StructField("_LastActivityDate", T.TimestampType()),

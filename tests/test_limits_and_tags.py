@@ -37,3 +37,14 @@ def test_answers_without_a_question_count_for_their_author(spark):
                                   "_Id long, _PostTypeId long, _ParentId long, _OwnerUserId long, _Score long")
     users = spark.createDataFrame([(7, 50)], "_Id long, _Reputation long")
     assert [tuple(r) for r in user_cleanup_impact(posts, users).collect()] == [(7, 50, 2, 1, 1.0)]
+
+
+def test_one_tag_is_read_without_the_facts_of_others(spark, tiny):
+    rows = core.quality_of_tag(spark, tiny, "java")
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "LogicalRDD" not in plan  # nothing was written before the tag was applied
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    # From the top: answers with their authors, answers of the questions, questions with known authors.
+    assert "Join Inner" in joins[0] and "Join LeftSemi" in joins[1] and "_ParentId" in joins[1]
+    wanted = core.tag_quality(spark, tiny).where("_PostTag = 'java'").select(*rows.columns)
+    assert sorted(map(tuple, rows.collect()), key=str) == sorted(map(tuple, wanted.collect()), key=str)
