@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from qasieve.plans import core, publish
@@ -56,6 +57,27 @@ def test_score_tables_and_report_from_database(spark, tiny):
     assert jdbc.read_table(spark, url, "AVG_SCORE").count() == loaded.where(F.col("kind") == "avg_score").count()
 
 
+def test_a_load_that_fails_leaves_the_old_tables(spark):
+    url = "jdbc:derby:memory:swap_test;create=true"
+    old, new = spark.range(5).toDF("n"), spark.range(9).toDF("n")
+    jdbc.replace_tables({"ONE": old, "TWO": old}, url)
+    broken = new.select(F.when(F.col("n") == 8, F.raise_error(F.lit("stopped"))).otherwise(F.col("n")).alias("n"))
+    with pytest.raises(Exception, match="stopped"):
+        jdbc.replace_tables({"ONE": new, "TWO": broken}, url)
+    assert [jdbc.read_table(spark, url, t).count() for t in ("ONE", "TWO")] == [5, 5]
+    jdbc.replace_tables({"ONE": new, "TWO": old}, url)
+    assert [jdbc.read_table(spark, url, t).count() for t in ("ONE", "TWO")] == [9, 5]
+
+
+def test_text_keys_split_a_read(spark):
+    url = "jdbc:derby:memory:parts_test;create=true"
+    names = ["c++", "it's", "java"]
+    rows = spark.createDataFrame([(t, i) for t in names for i in range(3)], "tag string, n long")
+    jdbc.replace_tables({"TAGGED": rows}, url, column_types="tag VARCHAR(64)")
+    back = jdbc.read_table(spark, url, "TAGGED", predicates=jdbc.text_predicates("tag", names + names[:1]))
+    assert back.rdd.getNumPartitions() == 3 and rows_of(back.collect()) == rows_of(rows.collect())
+
+
 def test_upsert_is_idempotent_and_order_free(spark, odd):
     from qasieve.operators import current
     from qasieve.sources.tables import read_table
