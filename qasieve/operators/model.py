@@ -1,13 +1,14 @@
-"""A learned low-quality score for answers, in place of the fixed rule.
+"""A learned score for answers that don't belong, in place of the fixed rule.
 
 The fixed rule (score at most 0 and author reputation below 100) sees only
-two numbers.  The model learns from the answer's text (hashed word counts
-weighted by inverse document frequency), its author's reputation, its votes,
-its length and comment count, using the rule's verdicts as training labels,
-and gives every answer a probability of being low quality.  Training is
-Spark ML logistic regression: feature hashing needs no vocabulary pass,
-and the optimiser aggregates gradients across partitions, so it trains on the
-full table rather than a sample.
+two numbers.  The model learns from what moderators really deleted: from an
+answer's text (hashed word counts weighted by inverse document frequency), its
+author's reputation, its votes, its length and its comment count it gives every
+answer the probability of being deleted.  Answers to one question are alike, so
+whole questions are held out to judge it by.  Training is Spark ML logistic
+regression: feature hashing needs no vocabulary pass, and the optimiser
+aggregates gradients across partitions, so it trains on the full table rather
+than a sample.
 """
 
 from __future__ import annotations
@@ -27,16 +28,17 @@ from qasieve.session import ensure_checkpoint_dir
 TEXT_FEATURES = 1 << 12
 
 
-def answer_features(cur_posts: DataFrame, cur_users: DataFrame) -> DataFrame:
-    """Current answers with their author's reputation, the rule's label and numeric features."""
+def answer_features(cur_posts: DataFrame, cur_users: DataFrame, deleted: DataFrame) -> DataFrame:
+    """Current answers with numeric features; ``label`` is 1 for those in ``deleted (_Id)``, ``rule`` the fixed rule's verdict."""
     a = cur_posts.where(F.col("_PostTypeId") == ANSWER).select(
         "_Id", "_ParentId", "_Score", "_OwnerUserId", "_CommentCount",
         F.coalesce("_Body", F.lit("")).alias("body"))
     u = cur_users.select(F.col("_Id").alias("_UserId"), F.col("_Reputation").alias("reputation"))
     j = a.join(u, F.col("_OwnerUserId") == F.col("_UserId"), "left")
+    j = j.join(deleted.select("_Id", F.lit(1.0).alias("label")), "_Id", "left")
     return j.select(
-        "_Id", "_ParentId", "_Score", "reputation", "body",
-        low_quality("_Score", "reputation").cast("double").alias("label"),
+        "_Id", "_ParentId", "body", F.coalesce("label", F.lit(0.0)).alias("label"),
+        low_quality("_Score", "reputation").alias("rule"),
         F.log1p(F.greatest(F.coalesce("reputation", F.lit(1)), F.lit(0))).alias("log_reputation"),
         # Scores have heavy tails; a signed log keeps small scores distinguishable.
         (F.signum("_Score") * F.log1p(F.abs("_Score"))).alias("score"),
@@ -57,26 +59,27 @@ def build_pipeline() -> Pipeline:
     return Pipeline(stages=[tok, tf, idf, vec, lr])
 
 
-def train_and_score(features: DataFrame, train_fraction: float = 0.8, seed: int = 7):
-    """Fit on a random ``train_fraction`` split and score every answer.
+def train_and_score(features: DataFrame, held_out_percent: int = 20):
+    """Fit on the answers of most questions and score every answer.
 
-    Returns ``(scores, model)``: scores carry ``_Id, _ParentId, p_low_quality,
-    rule_low_quality, held_out``.
+    Returns ``(scores, model)``: scores carry ``_Id, _ParentId, p_deleted, deleted, rule_low_quality,
+    held_out``.  A hash of the question decides what is held out, so a rerun learns from the same answers.
     """
     # The features are read by the IDF fit, the optimiser and the scoring pass:
     # materialise them once in the shared checkpoint folder.
     ensure_checkpoint_dir(features.sparkSession)
-    split = features.withColumn("held_out", F.rand(seed) >= train_fraction).checkpoint(eager=True)
+    held_out = F.pmod(F.xxhash64(F.coalesce("_ParentId", "_Id")), F.lit(100)) < held_out_percent
+    split = features.withColumn("held_out", held_out).checkpoint(eager=True)
     model = build_pipeline().fit(split.where(~F.col("held_out")))
     scored = model.transform(split)
-    out = scored.select("_Id", "_ParentId", F.get(vector_to_array("prob"), 1).alias("p_low_quality"),
-                        (F.col("label") == 1.0).alias("rule_low_quality"), "held_out")
+    out = scored.select("_Id", "_ParentId", F.get(vector_to_array("prob"), 1).alias("p_deleted"),
+                        (F.col("label") == 1.0).alias("deleted"), F.col("rule").alias("rule_low_quality"), "held_out")
     return out, model
 
 
-def held_out_auc(scores: DataFrame) -> float:
-    """Area under the ROC curve of the learned score on the held-out answers."""
+def held_out_auc(scores: DataFrame, score: str = "p_deleted") -> float:
+    """How well a column ranks the deleted answers of held-out questions first: the area under the ROC curve."""
     test = scores.where(F.col("held_out")).select(
-        F.col("p_low_quality").alias("s"), F.col("rule_low_quality").cast("double").alias("label"))
+        F.col(score).cast("double").alias("s"), F.col("deleted").cast("double").alias("label"))
     return BinaryClassificationEvaluator(rawPredictionCol="s", labelCol="label",
                                          metricName="areaUnderROC").evaluate(test)

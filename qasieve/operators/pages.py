@@ -34,3 +34,29 @@ def cleaned_pages(order: DataFrame, texts: DataFrame) -> DataFrame:
     """The posts of :func:`page_order` with their ``_Title`` and ``_Body``."""
     return order.join(texts.select("_Id", "_Title", "_Body"), "_Id").select(
         "question_id", "position", "_Id", "_Title", "_Body", "_Score")
+
+
+def merged_order(order: DataFrame, redirects: DataFrame, questions: DataFrame) -> DataFrame:
+    """The rows of :func:`page_order` after each duplicate's answers moved to its canonical question.
+
+    ``redirects (_Id, canonical_id)`` names the duplicates; those that lead nowhere keep their page.
+    Returns ``question_id, position, _Id, source_id, _Score``, where ``source_id`` is the question that an
+    answer was written for.  On every page the question's own accepted answer (in ``questions``) comes
+    first, then higher scores, then smaller ids.
+    """
+    moved = redirects.where(F.col("canonical_id").isNotNull()).select(F.col("_Id").alias("source_id"), "canonical_id")
+    rows = order.withColumnRenamed("question_id", "source_id").join(moved, "source_id", "left")
+    heads = rows.where("position = 0 AND canonical_id IS NULL").select(
+        F.col("source_id").alias("question_id"), "position", "_Id", "source_id", "_Score")
+    accepted = questions.select(F.col("_Id").alias("question_id"), F.col("_AcceptedAnswerId").alias("accepted"))
+    answers = rows.where("position > 0").withColumn("question_id", F.coalesce("canonical_id", "source_id"))
+    first = F.coalesce(F.col("_Id") == F.col("accepted"), F.lit(False))
+    place = Window.partitionBy("question_id").orderBy(first.desc(), F.col("_Score").desc(), "_Id")
+    answers = answers.join(accepted, "question_id").withColumn("position", F.row_number().over(place).cast("long"))
+    return heads.unionByName(answers.select(*heads.columns))
+
+
+def merged_pages(order: DataFrame, texts: DataFrame) -> DataFrame:
+    """The posts of :func:`merged_order` with their ``_Title`` and ``_Body``."""
+    return order.join(texts.select("_Id", "_Title", "_Body"), "_Id").select(
+        "question_id", "position", "_Id", "source_id", "_Title", "_Body", "_Score")

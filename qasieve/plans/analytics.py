@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qasieve.operators import approx, current, graph, model, quality, similarity
+from qasieve.operators import approx, current, graph, model, moderation, quality, similarity
 from qasieve.plans.core import staged_facts
 from qasieve.sources.tables import read_table
 
@@ -57,12 +57,13 @@ def near_duplicate_answers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def low_quality_answer_model(spark: SparkSession, root: str) -> DataFrame:
-    """Every current answer with its learned probability of being low quality."""
+    """Every current answer with its probability of being deleted, learned from moderators' deletions."""
     cur = current.current_posts(read_table(spark, root, "posts"),
                                 ["_Id", "_PostTypeId", "_ParentId", "_Score", "_OwnerUserId",
                                  "_CommentCount", "_Body", "_LastActivityDate"])
     users = current.current_users(read_table(spark, root, "users"), ["_Id", "_Reputation", "_LastAccessDate"])
-    scores, _ = model.train_and_score(model.answer_features(cur, users))
+    deleted = moderation.deleted_posts(read_table(spark, root, "post_history"))
+    scores, _ = model.train_and_score(model.answer_features(cur, users, deleted))
     return scores
 
 

@@ -153,14 +153,15 @@ def test_near_duplicates_on_made_up_answers(spark):
     assert got == {(1, 2), (1, 3), (2, 3)}
 
 
-def test_model_beats_chance_on_held_out_answers(spark, sf001):
-    from qasieve.operators import current, model
-    from qasieve.sources.tables import read_table
-    cur = current.current_posts(read_table(spark, sf001, "posts"))
-    users = current.current_users(read_table(spark, sf001, "users"))
-    scores, _ = model.train_and_score(model.answer_features(cur, users))
-    assert model.held_out_auc(scores) > 0.9
-    assert scores.count() == cur.where(F.col("_PostTypeId") == 2).count()
+def test_model_predicts_deletions_better_than_the_rule(spark, sf001):
+    from qasieve.operators import model
+    scores = analytics.low_quality_answer_model(spark, sf001).persist()
+    assert model.held_out_auc(scores) > model.held_out_auc(scores, "rule_low_quality") + 0.05
+    # A question is held out as a whole, and every answer has a score.
+    assert scores.where("_ParentId IS NOT NULL").groupBy("_ParentId").agg(
+        F.count_distinct("held_out").alias("n")).where("n > 1").isEmpty()
+    assert scores.count() == core.current_posts(spark, sf001).where(F.col("_PostTypeId") == 2).count()
+    scores.unpersist()
 
 
 @settings(max_examples=15, deadline=None)

@@ -55,6 +55,50 @@ def test_pages_keep_good_answers_in_reading_order(spark):
     assert found == [(1, 0, 1), (1, 1, 12), (1, 2, 10), (1, 3, 11), (1, 4, 14), (1, 5, 15), (2, 0, 2)]
 
 
+POST = "_Id long, _PostTypeId long, _ParentId long, _AcceptedAnswerId long, _AnswerCount long, _Score long"
+
+
+def test_moderated_posts_leave_and_counts_are_put_right(spark):
+    posts = spark.createDataFrame(
+        [(1, 1, None, 10, 9, 0), (2, 1, None, 20, 9, 0), (3, 1, None, 10, None, 0), (10, 2, 1, None, 7, 0), (11, 2, 1, None, None, 0),
+         (12, 2, 1, None, None, 0), (20, 2, 2, None, None, 0), (21, 2, None, None, None, 0), (22, 2, 99, None, None, 0),
+         (23, 2, 10, None, None, 0), (30, 4, None, 5, 6, 0), (31, 5, None, None, None, 0)], POST)
+    history = _history(spark, [(1, 12, 2, 1, None), (2, 12, 12, 1, None), (3, 12, 11, 1, None), (4, 13, 11, 2, None),
+                               (5, 12, 31, 1, None), (5, 12, 31, 1, None), (6, 10, 1, 3, None)])
+    found = moderation.live_posts(posts, moderation.staying_posts(posts, history)).collect()
+    assert sorted(tuple(r)[:5] for r in found) == [
+        (1, 1, None, 10, 2), (3, 1, None, None, 0), (10, 2, 1, None, 7), (11, 2, 1, None, None), (30, 4, None, 5, 6)]
+
+
+def test_answers_to_duplicates_move_to_one_page(spark):
+    # Questions 2 and 3 duplicate 1; 4 is a duplicate that leads nowhere.
+    order = spark.createDataFrame(
+        [(q, 0, q, 0) for q in (1, 2, 3, 4)] + [(1, 1, 10, 1), (1, 2, 11, 1), (2, 1, 20, 0), (2, 2, 21, 9), (4, 1, 40, 5)],
+        "question_id long, position long, _Id long, _Score long")
+    redirects = spark.createDataFrame([(2, 1), (3, 1), (4, None)], "_Id long, canonical_id long")
+    questions = spark.createDataFrame([(1, 11), (2, 20), (3, None), (4, None)], "_Id long, _AcceptedAnswerId long")
+    found = pages.merged_order(order, redirects, questions).collect()
+    assert sorted(tuple(r)[:4] for r in found) == [
+        (1, 0, 1, 1), (1, 1, 11, 1), (1, 2, 21, 2), (1, 3, 10, 1), (1, 4, 20, 2), (4, 0, 4, 4), (4, 1, 40, 4)]
+
+
+def test_merged_pages_hold_every_live_post_that_the_rule_keeps(spark, odd, tmp_path):
+    merged = site.write_merged_pages(spark, odd, str(tmp_path)).collect()
+    live = {r["_Id"]: r for r in site.write_live_posts(spark, odd, str(tmp_path)).collect()}
+    reputation = {r["_Id"]: r["_Reputation"] for r in core.current_users(spark, odd).collect()}
+    kept = {i for i, p in live.items() if p["_PostTypeId"] == 2
+            and not (p["_Score"] <= 0 and reputation.get(p["_OwnerUserId"], 100) < 100)}
+    assert len(merged) == len({r["_Id"] for r in merged})
+    assert {r["_Id"] for r in merged if r["position"]} == kept
+    gone = {i for i, p in live.items() if p["_PostTypeId"] == 1} - {r["_Id"] for r in merged}
+    assert gone == {r["source_id"] for r in merged if r["source_id"] != r["question_id"]} | {
+        i for i in gone if not any(live[a]["_ParentId"] == i for a in kept)}
+    pages_of = {}
+    for r in merged:
+        pages_of.setdefault(r["question_id"], []).append(r["position"])
+    assert all(sorted(p) == list(range(len(p))) for p in pages_of.values())
+
+
 def test_written_pages_are_replaced_by_a_rerun(spark, odd, tmp_path):
     first = site.write_cleaned_site(spark, odd, str(tmp_path)).count()
     again = site.write_cleaned_site(spark, odd, str(tmp_path))
