@@ -76,7 +76,8 @@ def _letters_of_bytes() -> dict[str, int]:
 
 def _parts(word: str) -> tuple[str, ...]:
     """The word in the form that its ids are kept for, and a full stop or comma after its last letter."""
-    tail = word[-1:] if word[-1:] in (",", ".") and word[-2:-1].isalpha() else ""
+    # In lower case, some letters end in a mark that joins the punctuation behind it.
+    tail = word[-1:] if word[-1:] in (",", ".") and word[-2:-1].isalpha() and word[-2].lower().isalpha() else ""
     if tail:
         word = word[:-1]
     if "A" <= word[:1] <= "Z":
