@@ -6,6 +6,8 @@ out, however long its words, numbers or keys are.
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,30 +31,34 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         "*", F.xxhash64(F.lit(0), "line").alias("l0"), F.xxhash64(F.lit(1), "line").alias("l1"))
 
 
-def line_groups(docs: DataFrame, percent: int = 80, bands: int = 12, rows: int = 3,
+def line_groups(docs: DataFrame, percent: int = 80, bands: int = 14, rows: int = 3,
                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Lines that occur more than once or have near copies: ``l0, l1`` (content) and ``keeper``.
 
     ``keeper`` is the place that keeps its line: the first of the group by document id, then by line
     number.  Lines are linked when their shingle sets have a Jaccard similarity of ``percent`` or more,
     confirmed on the full sets; groups are the connected components of the links.  Only lines that agree in
-    one of ``bands`` bands of ``rows`` hashes are compared: a pair at a similarity of ``s`` is missed with a
-    probability of ``(1 - s ** rows) ** bands``, which is 0.02% at 0.8 and less above.
+    one of ``bands`` bands of ``rows`` minimums are compared.  A pair at a similarity of 0.8 is missed with a
+    probability of 0.02%, or 0.1% for lines of only 20 characters, and one above it more rarely.
     """
     lines = _lines(docs, id_col, text_col)
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "__k0", "__k1", "line_no")
     seen = stage(lines.groupBy("l0", "l1").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")), "lines")
     hashed = lines.select("l0", "l1", F.explode(shingles(F.col("line"))).alias("s"))
     hashed = hashed.select("l0", "l1", F.xxhash64("s").alias("s"))
-    lows = hashed.groupBy("l0", "l1").agg(*[F.min(F.hash(F.lit(i), "s")).alias(f"m{i}") for i in range(bands * rows)])
+    # Flipping fixed bits of one hash puts the shingles in a new order for each minimum.
+    flips = random.Random(1)
+    lows = hashed.groupBy("l0", "l1").agg(*[
+        F.min(F.col("s").bitwiseXOR(F.lit(flips.getrandbits(64) - 2**63))).alias(f"m{i}") for i in range(bands * rows)])
     keys = [F.xxhash64(F.lit(b), *[f"m{b * rows + r}" for r in range(rows)]) for b in range(bands)]
     signed = stage(lows.select("l0", "l1", F.monotonically_increasing_id().alias("id"), F.array(*keys).alias("keys")),
                    "signatures")
     shared = shared_buckets(signed.select(F.explode("keys").alias("bucket"), "id"))
     wanted = stage(shared.select("id").distinct().join(signed.select("id", "l0", "l1"), "id"), "wanted")
-    sets = lines.select("l0", "l1", "line").join(wanted, ["l0", "l1"]).groupBy("id").agg(F.first("line").alias("line"))
-    sets = stage(sets.select("id", F.array_distinct(shingles(F.col("line"))).alias("items")), "sets")
-    parts = linked_components(shared, sets, percent)
+    # Lines are much smaller than their shingles, so these are built where two lines meet.
+    sets = stage(lines.select("l0", "l1", "line").join(wanted, ["l0", "l1"]).groupBy("id").agg(
+        F.first("line").alias("content")), "sets")
+    parts = linked_components(shared, sets, percent, lambda line: F.array_distinct(shingles(line)))
     near = parts.join(signed, parts.node == signed.id).select("l0", "l1", "component")
     placed = seen.join(near, ["l0", "l1"], "left").where("n > 1 OR component IS NOT NULL")
     alone = placed.where("component IS NULL").select("l0", "l1", F.col("first").alias("keeper"))

@@ -74,7 +74,7 @@ def _signatures(docs: DataFrame, id_col: str, text_col: str, words: int, groups:
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
-    """``(id, items)`` for the set ids in ``wanted (id, __k0, __k1)``, from the text of the row named there."""
+    """``(id, content)`` for the set ids in ``wanted (id, __k0, __k1)``, from the text of the row named there."""
     def start():
         def step(ids, texts):
             sets = [shingle_set(x.as_py() or "", words).view(np.int64) for x in texts]
@@ -84,7 +84,7 @@ def _sets(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str, words:
 
     texts = docs.select(*row_key(docs, id_col, text_col), docs[text_col].alias("__t"))
     rows = texts.join(wanted, ["__k0", "__k1"]).select("id", "__t")
-    return map_batches(rows, "id long, items array<long>", start).dropDuplicates(["id"])
+    return map_batches(rows, "id long, content array<long>", start).dropDuplicates(["id"])
 
 
 def near_duplicate_rows(docs: DataFrame, words: int = 5, percent: int = 80, groups: int = 8, rows: int = 2,
