@@ -45,11 +45,12 @@ def line_groups(docs: DataFrame, percent: int = 80, bands: int = 14, rows: int =
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "__k0", "__k1", "line_no")
     seen = stage(lines.groupBy("l0", "l1").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")), "lines")
     hashed = lines.select("l0", "l1", F.explode(shingles(F.col("line"))).alias("s"))
-    hashed = hashed.select("l0", "l1", F.xxhash64("s").alias("s"))
+    # Half of a hash tells the shingles of one line apart, and makes the rows that are shuffled smaller.
+    hashed = hashed.select("l0", "l1", F.shiftright(F.xxhash64("s"), 32).cast("int").alias("s"))
     # Flipping fixed bits of one hash puts the shingles in a new order for each minimum.
     flips = random.Random(1)
     lows = hashed.groupBy("l0", "l1").agg(*[
-        F.min(F.col("s").bitwiseXOR(F.lit(flips.getrandbits(64) - 2**63))).alias(f"m{i}") for i in range(bands * rows)])
+        F.min(F.col("s").bitwiseXOR(F.lit(flips.getrandbits(32) - 2**31))).alias(f"m{i}") for i in range(bands * rows)])
     keys = [F.xxhash64(F.lit(b), *[f"m{b * rows + r}" for r in range(rows)]) for b in range(bands)]
     signed = stage(lows.select("l0", "l1", F.monotonically_increasing_id().alias("id"), F.array(*keys).alias("keys")),
                    "signatures")
