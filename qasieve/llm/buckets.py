@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from qasieve.llm.common import stage
@@ -33,11 +33,12 @@ def linked_components(shared: DataFrame, sets: DataFrame, percent: int, items: I
 
     1. every member with the smallest of its bucket, which joins most groups of near copies;
     2. in buckets with many pairs left, every member with another one of the bucket, drawn by hash;
-    3. all pairs that are left.  In buckets with many, only those that share one of their rarest items, see
-       :func:`sharing_rare_items`: that rules out the many variants of one text that are close to each other
-       but not close enough.
+    3. all pairs that are left and whose sizes allow the similarity.  In large buckets, only items that
+       occur in the set of another such member count here, as no others can be shared: that rules out
+       the many variants of one text that are close to each other but not close enough.  A pair that
+       meets in several large buckets is taken from one of them.
 
-    No link between two members of a bucket is lost.
+    The components are those that comparing all pairs of every bucket would give.
     """
     start = shared.select("bucket", "id", F.col("id").alias("part"))
     parts = components(_with_pivots(start, F.col("id"), sets, percent, items))
@@ -46,34 +47,19 @@ def linked_components(shared: DataFrame, sets: DataFrame, percent: int, items: I
         more = _with_pivots(placed.where("large"), F.xxhash64("bucket", "id"), sets, percent, items)
         parts = _joined(parts, more)
         placed = _mixed_buckets(placed.select("bucket", "id"), parts)
-    one, two = (placed.where("NOT large").selectExpr("bucket", f"part AS part_{x}", f"id AS {x}") for x in "ab")
-    pairs = one.join(two, (one.bucket == two.bucket) & (F.col("part_a") < F.col("part_b"))).select("a", "b")
-    many = placed.where("large").select("id", "part").distinct()
-    if not many.isEmpty():
-        pairs = pairs.unionByName(sharing_rare_items(many, sets, percent, items))
-    return _joined(parts, overlapping(_ordered(pairs), sets, percent, items))
-
-
-def sharing_rare_items(members: DataFrame, sets: DataFrame, percent: int, items: Items = _as_stored) -> DataFrame:
-    """Pairs ``(a, b)`` of the members ``(id, part)`` of different parts that may reach a similarity of ``percent``.
-
-    All sets are put in one order, rarest items first.  Sets of ``n`` and ``m >= n`` items that are similar
-    enough share at least ``2 * percent * n / (100 + percent)`` and ``percent * m / 100`` items.  So the first
-    item that they share comes early in both, and only those beginnings are joined.
-    """
-    held = stage(members.join(sets, "id").select("id", "part", F.explode(items(F.col("content"))).alias("item")), "held")
-    common = held.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
-    own = Window.partitionBy("id")
-    ranked = held.join(common, "item").select(
-        "id", "part", "item", F.count(F.lit(1)).over(own).alias("size"),
-        F.row_number().over(own.orderBy("n", "item")).alias("place"))
-    early = stage(ranked.where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1), "early")
-    short = F.col("place") <= F.col("size") - F.ceil(F.col("size") * 2 * percent / (100 + percent)) + 1
-    one, two = (rows.select("item", *[F.col(c).alias(f"{c}_{x}") for c in ("part", "size")], F.col("id").alias(x))
-                for rows, x in ((early.where(short), "a"), (early, "b")))
-    larger = (F.col("size_a") < F.col("size_b")) | ((F.col("size_a") == F.col("size_b")) & (F.col("a") < F.col("b")))
-    near = F.col("size_a") * 100 >= F.col("size_b") * percent
-    return one.join(two, (one.item == two.item) & (F.col("part_a") != F.col("part_b")) & larger & near).select("a", "b")
+    own = stage(sets.join(placed.select("id").distinct(), "id").select(
+        "id", F.size(items(F.col("content"))).alias("most")), "sizes")
+    large = placed.where("large").groupBy("id").agg(F.collect_list("bucket").alias("together"))
+    large = stage(large.join(_shareable(large.select("id"), sets, items), "id", "left"), "large")
+    sized = placed.join(own, "id").join(large, "id", "left").selectExpr(
+        "bucket", "id", "part", "most AS size", "if(large, coalesce(shared, 0), most) AS most",
+        "if(large, together, array(bucket)) AS together")
+    one, two = (sized.selectExpr("bucket", *[f"{c} AS {c}_{x}" for c in ("part", "size", "most", "together")], f"id AS {x}")
+                for x in "ab")
+    fits = F.least("most_a", "most_b") * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent
+    first = F.array_min(F.array_intersect("together_a", "together_b")) == one.bucket
+    across = one.join(two, (one.bucket == two.bucket) & (F.col("part_a") < F.col("part_b")) & fits & first)
+    return _joined(parts, overlapping(_ordered(across), sets, percent, items))
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
@@ -105,6 +91,13 @@ def _mixed_buckets(members: DataFrame, parts: DataFrame) -> DataFrame:
     return stage(placed.join(mixed, "bucket"), "placed")
 
 
+def _shareable(ids: DataFrame, sets: DataFrame, items: Items) -> DataFrame:
+    """``(id, shared)``: how many items of each of these sets occur in another one of them."""
+    held = stage(sets.join(ids, "id").select("id", F.explode(items(F.col("content"))).alias("item")), "items")
+    common = stage(held.groupBy("item").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("item"), "common")
+    return stage(held.join(common, "item").groupBy("id").agg(F.count(F.lit(1)).alias("shared")), "shareable")
+
+
 def overlapping(pairs: DataFrame, sets: DataFrame, percent: int, items: Items = _as_stored) -> DataFrame:
     """The pairs ``(a, b)`` whose sets have a Jaccard similarity of ``percent`` or more.
 
