@@ -33,8 +33,19 @@ def test_quality_tables_are_partitioned_by_tag(spark, tiny):
     assert before.count() == q.count()
     improv = publish.read_score_table(spark, "improv", "java", out_root=out)
     assert improv.count() == q.where((F.col("_PostTag") == "java") & F.col("improvement").isNotNull()).count()
-    path = storage.latest_snapshot(spark, out + "/score_tables")
-    assert any(n.startswith("_PostTag=") for n in storage.list_names(spark, path))
+    for kind in publish.SCORE_COLUMNS:
+        path = storage.latest_snapshot(spark, f"{out}/{kind}")
+        assert any(n.startswith("_PostTag=") for n in storage.list_names(spark, path))
+
+
+def test_quarantined_posts_are_written_whole(spark, odd):
+    from qasieve.plans import stats
+    out = tempfile.mkdtemp(prefix="quarantine-")
+    want = rows_of(stats.posts_quarantine(spark, odd).collect())
+    for _ in range(2):
+        assert rows_of(publish.write_posts_quarantine(spark, odd, out).collect()) == want
+    kept = storage.read_latest(spark, out + "/posts_quarantine")
+    assert "_Body" in kept.columns and kept.count() == len({k[:2] for k in want})
 
 
 def test_facts_database_round_trip_keeps_nulls_and_repeats(spark, tiny):

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
+import html
+import math
+
+import regex
 
 from qasieve.operators import moderation, pages
 from qasieve.plans import core, site, sql_views
@@ -116,3 +121,23 @@ def test_views_hold_the_rows_of_their_queries(spark, odd):
     assert facts.exceptAll(core.post_facts(spark, odd)).isEmpty()
     best = sql_views.query_views(spark, odd, "SELECT max(_PostScore) AS best FROM pF3")
     assert best.columns == ["best"] and best.count() == 1
+
+
+def test_suggestions_equal_comparing_all_questions(spark, odd, tmp_path):
+    def words(text):
+        return set(regex.findall(r"[\p{L}\p{Nd}]+", html.unescape(text or "").lower()))
+
+    got = {tuple(r)[:2]: r["similarity"] for r in site.answer_suggestions(spark, odd, str(tmp_path)).collect()}
+    questions = [r for r in site.write_live_posts(spark, odd, str(tmp_path)).collect() if r["_PostTypeId"] == 1]
+    sets = {r["_Id"]: words(r["_Title"]) | words(r["_Body"]) for r in questions}
+    found = collections.Counter(w for s in sets.values() for w in s)
+    weight = {w: math.log(len(sets) / n) ** 2 for w, n in found.items()}
+    length = {i: math.sqrt(sum(map(weight.get, s))) for i, s in sets.items()}
+    want = {}
+    for q in questions:
+        if q["_AnswerCount"] == 0:
+            scores = [(-sum(map(weight.get, sets[q["_Id"]] & sets[s["_Id"]])) / (length[q["_Id"]] * length[s["_Id"]] or 1), s["_Id"])
+                      for s in questions if s["_AcceptedAnswerId"] is not None]
+            want |= {(q["_Id"], s): -x for x, s in sorted((round(x, 12), s) for x, s in scores)[:3] if x <= -0.2}
+    assert want and got.keys() == want.keys()
+    assert all(abs(got[pair] - want[pair]) < 1e-9 for pair in want)
