@@ -102,6 +102,28 @@ def test_lines_that_differ_inside_a_long_word_all_stay(spark):
     assert [r["text"] for r in line_duplicates.drop_repeated_lines(docs).collect()] == [text]
 
 
+def test_lines_equal_comparing_all_pairs(spark):
+    # Made-up lines: a few originals, each with copies that differ in some characters.
+    draw, letters = random.Random(9), "abcdefghij klmnop ÄÖ"
+    lines = []
+    for _ in range(25):
+        base = draw.choices(letters, k=draw.choice([12, 40, 90, 300]))
+        for changes in (0, 0, 1, 1, 2, 3, 6):
+            line = list(base)
+            for _ in range(changes):
+                line[draw.randrange(len(line))] = draw.choice(letters)
+            lines.append("".join(line))
+    draw.shuffle(lines)
+    docs = [lines[i:i + 5] for i in range(0, len(lines), 5)]
+    sets = [{x.lower()[i:i + 8] for i in range(len(x))} for x in lines]
+    linked = [(a, b) for b in range(len(lines)) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    label = components_of(len(lines), linked)
+    wanted = {n: "\n".join(x for i, x in enumerate(doc, 5 * n) if label[i] == i) for n, doc in enumerate(docs)}
+    rows = spark.createDataFrame([(n, "\n".join(doc), None, None) for n, doc in enumerate(docs)], SCHEMA)
+    assert {r["doc_id"]: r["text"] for r in line_duplicates.drop_repeated_lines(rows).collect()} == wanted
+    assert len(set(label)) < len(lines) - 50  # near copies were there to be found
+
+
 def test_few_similar_lines_are_missed():
     options = inspect.signature(line_duplicates.line_groups).parameters
     share = options["percent"].default / 100
