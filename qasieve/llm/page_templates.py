@@ -44,6 +44,8 @@ BESIDE_WORDS = {"area", "bar", "block", "bottom", "box", "buttons", "col", "cont
                 "user", "wrapper"}
 COMMENTS = {"comment", "comments"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Templates of all hosts up to this size are sent to every executor.
+BROADCAST_BYTES = 32 << 20
 HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)"
 
 
@@ -196,7 +198,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
     valid = classes.where("""exists(members, m -> NOT m.is_text)
         AND transform(members, m -> m.at_other) = array_sort(transform(members, m -> m.at_other))""")
     return valid.groupBy("host").agg(F.flatten(F.collect_list(
-        F.expr("transform(filter(members, m -> m.is_text), m -> m.token)"))).alias("template"))
+        F.expr("transform(filter(members, m -> m.is_text), m -> m.token)"))).alias("template")).where("size(template) > 0")
 
 
 def token_hash(token: Column) -> Column:
@@ -225,7 +227,11 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
 
     rows = stage(map_batches(rows, "page_id long, url string, host string, "
                              "tokens array<struct<place: long, text: string, heading: boolean>>", start), "tokens")
-    found = rows.join(host_templates(rows.where("size(tokens) > 0")), "host", "left").select(
+    templates = stage(host_templates(rows.where("size(tokens) > 0")), "templates")
+    size = templates.agg(F.sum(F.length("host") + 8 * F.size("template"))).first()[0] or 0
+    if size <= BROADCAST_BYTES:  # beyond it, pages meet templates in a shuffle join that adaptive execution splits
+        templates = F.broadcast(templates)
+    found = rows.join(templates, "host", "left").select(
         "page_id", "url", F.filter("tokens", lambda t: t["text"].isNotNull()).alias("texts"),
         F.coalesce("template", F.array().cast("array<long>")).alias("template"))
     found = found.withColumn("fixed", F.transform("texts", lambda t: F.array_contains("template", token_hash(t))))
