@@ -22,8 +22,8 @@ from qasieve.llm.common import map_batches
 UNIT = re.compile(r" *[^ \n]+| +|\n")
 #: Units that are sampled at a time.
 BLOCK = 150_000
-#: Units whose lattice is kept for later texts; all are forgotten when there are more.
-REMEMBERED = 100_000
+#: Characters of units whose lattice is kept for later texts; all are forgotten when there are more.
+REMEMBERED = 1_000_000
 FACTOR = np.uint64(0x100000001B3)
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -83,6 +83,7 @@ class PieceLattice:
         logs[:, 0] = self.unknown
         ids[:, 0] = np.where(codes < 128, codes.astype(np.int32) + self.first_byte, -codes.astype(np.int32) - 1)
         h = np.zeros(size, np.uint64)
+        crossed = np.zeros(size + 1, np.int32)  # by pieces that begin before a place and end at it or later
         for n in range(width):
             h = h[:size - n] * FACTOR + codes[n:] + np.uint64(1)
             at = np.flatnonzero(self.maybe[(h * SPREAD) >> np.uint64(43)] & (place[n:] >= n))
@@ -90,6 +91,12 @@ class PieceLattice:
             right = self.hashes[found] == h[at]
             at, found = at[right] + n, found[right]
             logs[at, n], ids[at, n] = self.logs[found], self.ids[found]
+            if n:
+                crossed[at - n + 1] += 1
+                crossed[at + 1] -= 1
+        # All paths meet where no piece crosses, so shares can be summed from there on as from a unit's start.
+        cuts = np.flatnonzero((place == 0) | (np.cumsum(crossed[:-1]) == 0))
+        place = np.arange(size) - np.repeat(cuts, np.diff(np.append(cuts, size)))
         total = np.zeros(size + width)  # log weight of all paths to each place, shifted by the width
         steps = np.arange(width)
         order = np.argsort(place, kind="stable")
@@ -127,7 +134,7 @@ class PieceLattice:
 
     def sample(self, texts: list[str], seeds: list[int]) -> list[np.ndarray]:
         """The ids of one sampled segmentation of each text; equal texts and seeds give equal ids."""
-        if len(self.known) > REMEMBERED:
+        if self.ends[-1] > REMEMBERED:
             self.forget()
         known, old = self.known, len(self.known)
         split = [UNIT.findall(" " + text) for text in texts]
