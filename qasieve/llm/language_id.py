@@ -79,14 +79,14 @@ def _counted():
     return step
 
 
-def fit_language_model(labelled: DataFrame, sample: int = 4000, epochs: int = 3, rate: float = 0.5,
+def fit_language_model(labelled: DataFrame, sample: int = 16_000, least: int = 100, epochs: int = 3, rate: float = 0.5,
                        smoothing: float = 1.0, l1: float = 0.002, l2: float = 0.001) -> LanguageModel:
     """Learn from ``labelled (text, lang)``; rows with a null language are ignored.
 
     Document frequencies cover all rows.  Weights are fitted by follow-the-regularised-leader with
-    elastic-net penalties on at most ``sample`` different texts of each language, those with the lowest
-    hashes; every fifth of them is left out and sets the temperature, so that scores match the share of right
-    predictions.
+    elastic-net penalties on at most ``sample`` different texts, equally many of each language but ``least`` of
+    each at least, those with the lowest hashes; every fifth of them is left out and sets the temperature, so
+    that scores match the share of right predictions.
     """
     labelled = labelled.where("lang IS NOT NULL").select(F.col("text").cast("string").alias("text"), "lang")
     df = document_frequencies(labelled.select("text"))
@@ -94,12 +94,13 @@ def fit_language_model(labelled: DataFrame, sample: int = 4000, epochs: int = 3,
     hashed = labelled.select("text", "lang", F.xxhash64("text").alias("h"))
     sizes = hashed.groupBy("lang").agg(F.approx_count_distinct("h").alias("n")).orderBy("lang").collect()
     languages = [lang for lang, _ in sizes]
-    # Hashes are spread evenly, so those below the cut-off are about twice ``sample``.
-    cuts = [(lang, min(2**63 - 1, 2**64 * (2 * sample + 100) // max(n, 1) - 2**63)) for lang, n in sizes]
+    each = max(least, sample // max(1, len(languages)))
+    # Hashes are spread evenly, so those below the cut-off are about twice ``each``.
+    cuts = [(lang, min(2**63 - 1, 2**64 * (2 * each + 100) // max(n, 1) - 2**63)) for lang, n in sizes]
     cuts = labelled.sparkSession.createDataFrame(cuts, "lang string, cut long")
     near = hashed.join(F.broadcast(cuts), "lang").where("h <= cut").dropDuplicates(["lang", "h"])
     drawn = near.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("h"))).where(
-        F.col("place") <= sample)
+        F.col("place") <= each)
     rows = map_batches(drawn.select(F.xxhash64("h", "lang"), "lang", "text"),
                        "mixed long, lang string, grams binary, n binary", _counted).collect()
     rows.sort(key=lambda r: (r["mixed"], r["lang"]))  # languages take turns
@@ -139,7 +140,7 @@ def predicted_languages(docs: DataFrame, model: LanguageModel, id_col: str = "do
     """``__k0, __k1, doc_id, lang_pred, score`` for every row, from the whole text.
 
     A null text, one without a letter, and any text when the model knows no language, get ``und`` with a
-    score of 0.
+    score of 0.  Of equally likely languages the first by name is taken.
     """
     def start():
         def step(k0, k1, ids, texts):

@@ -12,6 +12,7 @@ from qasieve.llm import (
     periodic_runs, piece_sampling, quality, secret_ledger, top_products, vector_links,
 )
 from qasieve.llm.common import read, stage
+from qasieve.session import scratch_path
 
 
 def _remainder(n: int) -> Column:
@@ -77,9 +78,14 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def secrets_by_document(spark: SparkSession, root: str) -> DataFrame:
-    """The places of secrets in each document, with a digest to compare runs by."""
+    """The places of secrets in each document, with a digest to compare runs by.
+
+    The setting ``spark.qasieve.secretLedger`` names a folder for the ledger, from which later runs take the
+    findings of texts that they meet again.  Without it, the ledger serves this run alone.
+    """
     docs = read(spark, root, "documents")
-    ledger = stage(secret_ledger.new_entries(docs), "ledger")
+    path = spark.conf.get("spark.qasieve.secretLedger", None) or scratch_path(spark, "ledger")
+    ledger = secret_ledger.updated_ledger(docs, path)
     found = secret_ledger.found_secrets(docs, ledger, "doc_id")
     places = F.array_join(F.transform("secrets", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     counts = [F.expr(f"CAST(size(filter(secrets, s -> s.kind = '{r.kind}')) AS BIGINT)").alias(f"n_{r.kind}")

@@ -7,6 +7,7 @@ each, however many documents or revisions share the content.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -86,6 +87,21 @@ def new_entries(texts: DataFrame, ledger: DataFrame | None = None, rules: tuple[
             .select("blob", "e.kind", "e.version", "e.spans"))
 
 
+def updated_ledger(texts: DataFrame, path: str, rules: tuple[Rule, ...] = RULES, text_col: str = "text") -> DataFrame:
+    """The ledger kept at ``path`` with what it lacked for ``texts``, which is scanned and added now.
+
+    Each run adds a folder of its own, so a run that fails or repeats leaves the earlier entries as they are.
+    Runs at the same time may scan a content twice; it counts once.
+    """
+    spark = texts.sparkSession
+    runs = spark.read.schema(LEDGER).option("recursiveFileLookup", "true")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    exists = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(folder)
+    new = new_entries(texts, runs.parquet(path) if exists else None, rules, text_col)
+    new.write.option("compression", "zstd").parquet(f"{path.rstrip('/')}/{uuid.uuid4().hex}")
+    return runs.parquet(path).dropDuplicates(["blob", "kind", "version"])
+
+
 def _by_blob(ledger: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     rank = F.create_map(*[F.lit(x) for i, r in enumerate(rules) for x in (f"{r.kind}/{r.version}", i)])
     entries = ledger.select("blob", "kind", rank[F.concat_ws("/", "kind", "version")].alias("rank"),
