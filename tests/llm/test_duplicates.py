@@ -9,6 +9,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from qasieve.llm import chunk_recipes, line_duplicates, near_duplicates, vector_links
 from qasieve.llm.components import components
@@ -124,6 +125,15 @@ def test_lines_equal_comparing_all_pairs(spark):
     assert len(set(label)) < len(lines) - 50  # near copies were there to be found
 
 
+def test_shingle_hashes_follow_the_shingles(spark):
+    lines = spark.createDataFrame([(1, 0, "Ünï 😀 code, ABC abc ABC"), (2, 0, "short"), (3, 0, "x")], "l0 long, l1 long, line string")
+    found = line_duplicates.shingle_hashes(lines).groupBy("l0").agg({"s": "count"}).collect()
+    assert {r[0]: r[1] for r in found} == {1: 23, 2: 5, 3: 1}
+    distinct = {r["l0"]: len(set(r["s"])) for r in lines.select("l0", line_duplicates.shingles(lines["line"]).alias("s")).collect()}
+    assert {r["l0"]: r["n"] for r in line_duplicates.shingle_hashes(lines).distinct().groupBy("l0").agg(
+        F.count("s").alias("n")).collect()} == distinct
+
+
 def test_few_similar_lines_are_missed():
     options = inspect.signature(line_duplicates.line_groups).parameters
     share = options["percent"].default / 100
