@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from qasieve.llm import chunk_recipes, line_duplicates, near_duplicates, vector_links
+from qasieve.llm import buckets, chunk_recipes, line_duplicates, near_duplicates, vector_links
 from qasieve.llm.components import components
 from qasieve.llm.near_duplicates import shingle_set
 
@@ -134,6 +134,25 @@ def test_shingle_hashes_follow_the_shingles(spark):
         F.count("s").alias("n")).collect()} == distinct
 
 
+def test_variants_that_are_not_close_enough_are_not_compared(spark, monkeypatch):
+    # Made-up sets: variants of one set, each without 30 of its 400 items and with 30 of its own, all in one bucket.
+    draw = random.Random(4)
+    sets = [sorted(set(range(400)) - set(draw.sample(range(400), 30))) + [1000 * (n + 1) + i for i in range(30)] for n in range(120)]
+    sets[7] = sets[90][:-1]
+    compared, confirm = [], buckets.overlapping
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return confirm(pairs, *rest)
+
+    monkeypatch.setattr(buckets, "overlapping", counted)
+    content = spark.createDataFrame(list(enumerate(sets)), "id long, content array<long>")
+    shared = content.selectExpr("1L AS bucket", "id")
+    found = [(r["node"], r["component"]) for r in buckets.linked_components(shared, content, 80).collect()]
+    assert sorted(found) == [(7, 7), (90, 7)]
+    assert sum(compared) < 1000  # of 7,140 pairs
+
+
 def test_few_similar_lines_are_missed():
     options = inspect.signature(line_duplicates.line_groups).parameters
     share = options["percent"].default / 100
