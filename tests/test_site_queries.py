@@ -6,12 +6,14 @@ import collections
 import datetime as dt
 import html
 import math
+import random
 
 import regex
 
-from qasieve.operators import moderation, pages
+from qasieve.operators import moderation, pages, suggestions
 from qasieve.plans import core, site, sql_views
 from qasieve.schemas import POST_HISTORY
+from qasieve.sources import storage
 
 
 def _history(spark, events):
@@ -141,3 +143,28 @@ def test_suggestions_equal_comparing_all_questions(spark, odd, tmp_path):
             want |= {(q["_Id"], s): -x for x, s in sorted((round(x, 12), s) for x, s in scores)[:3] if x <= -0.2}
     assert want and got.keys() == want.keys()
     assert all(abs(got[pair] - want[pair]) < 1e-9 for pair in want)
+
+
+def test_suggestions_store_few_rows_for_texts_that_share_many_words(spark, monkeypatch):
+    """Each pair of these texts shares words, but only the best of each chunk may be written."""
+    monkeypatch.setattr(suggestions, "ASKED_WORDS", 500)
+    monkeypatch.setattr(suggestions, "OFFERED_WORDS", 1000)
+    written = []
+    monkeypatch.setattr(suggestions, "stage", lambda df, path: written.append(storage.stage(df, path)) or written[-1])
+    draw = random.Random(1)
+    sets = {i: {f"w{draw.randrange(60)}" for _ in range(12)} | {"common"} for i in range(600)}
+    sets |= {600: set(sets[0]), 601: {"common"}, 602: set()}
+    texts = spark.createDataFrame([(i, i % 2 == 0, i % 3 == 0, sorted(s)) for i, s in sets.items()],
+                                  "_Id long, asked boolean, offered boolean, words array<string>")
+    found = suggestions.similar_texts(suggestions.word_weights(texts)).collect()
+    assert max(df.count() for df in written) < 20 * 300  # 300 asked texts share words with 200 others each
+
+    counts = collections.Counter(w for s in sets.values() for w in s)
+    weight = {w: math.log(len(sets) / n) ** 2 for w, n in counts.items()}
+    length = {i: math.sqrt(sum(map(weight.get, s))) for i, s in sets.items()}
+    want = {}
+    for a in range(0, 603, 2):
+        scores = sorted((-round(sum(map(weight.get, sorted(sets[a] & sets[b]))) / (length[a] * length[b] or 1), 11), b)
+                        for b in range(0, 603, 3) if a != b)
+        want |= {(a, b): -x for x, b in scores[:3] if x <= -0.2}
+    assert {r[:2] for r in found} == want.keys() and all(abs(want[r[:2]] - r[2]) < 1e-9 for r in found)
