@@ -177,3 +177,11 @@ def test_vector_links_match_all_pairs(spark):
     assert near.sum() > 100
     assert found == {r[0]: (int(n), usable[k][0]) for r, n, k in zip(usable, near.sum(axis=1), label)} | {
         r[0]: (0, r[0]) for r in odd if r[0] != 205}
+
+
+def test_near_vectors_are_told_in_double_precision():
+    """Pairs a hair above and below the limit, closer than single precision can tell."""
+    angles = np.arccos(0.98 + np.array([1e-12, -1e-12, 1e-9, -1e-9, 1e-3, -1e-3]))
+    x, y = np.array([[1.0, 0.0]]), np.stack([np.cos(angles), np.sin(angles)], axis=1)
+    assert [a.tolist() for a in vector_links._near(x, y, 0.98)] == [[0, 0, 0], [0, 2, 4]]
+    assert vector_links.rotation(64) is vector_links.rotation(64)  # worked out once, not for every comparison
