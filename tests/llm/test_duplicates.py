@@ -6,6 +6,7 @@ import hashlib
 import inspect
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from qasieve.llm import buckets, chunk_recipes, line_duplicates, near_duplicates, vector_links
 from qasieve.llm.components import components
 from qasieve.llm.near_duplicates import shingle_set
+from qasieve.session import shared_dir
 
 SCHEMA = "doc_id long, text string, kept string, score double"
 
@@ -153,6 +155,31 @@ def test_variants_that_are_not_close_enough_are_not_compared(spark, monkeypatch)
     assert sum(compared) < 1000  # of 7,140 pairs
 
 
+def test_no_pair_is_compared_twice(spark, monkeypatch):
+    # Made-up sets: variants of one set, not close enough, with too many items for their marks to tell them apart.
+    draw = random.Random(6)
+    sets = [sorted(draw.sample(range(6000), 5200)) for _ in range(4)]
+    compared, confirm = [], buckets.overlapping
+
+    def noted(pairs, *rest):
+        compared.extend((r["a"], r["b"]) for r in pairs.collect())
+        return confirm(pairs, *rest)
+
+    monkeypatch.setattr(buckets, "overlapping", noted)
+    content = spark.createDataFrame(list(enumerate(sets)), "id long, content array<long>")
+    shared = spark.createDataFrame([(1, 0), (1, 1), (1, 2), (2, 2), (2, 3)], "bucket long, id long")
+    assert buckets.linked_components(shared, content, 80).count() == 0
+    assert sorted(compared) == [(0, 1), (0, 2), (1, 2), (2, 3)]
+
+
+def test_signatures_of_lines_are_removed_after_use(spark):
+    folder = Path(shared_dir(spark).removeprefix("file:"))
+    before = set(folder.glob("signatures-*"))
+    docs = spark.createDataFrame([(1, "one line\nanother one", None, None), (2, "one line", None, None)], SCHEMA)
+    assert line_duplicates.line_groups(docs).count() == 1
+    assert set(folder.glob("signatures-*")) == before
+
+
 def test_few_similar_lines_are_missed():
     options = inspect.signature(line_duplicates.line_groups).parameters
     share = options["percent"].default / 100
