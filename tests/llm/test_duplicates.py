@@ -136,6 +136,20 @@ def test_shingle_hashes_follow_the_shingles(spark):
         F.count("s").alias("n")).collect()} == distinct
 
 
+def test_bucket_rows_are_shuffled_once(spark, monkeypatch):
+    plans, write = [], buckets.stage
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, name)
+
+    monkeypatch.setattr(buckets, "stage", noted)
+    members = spark.createDataFrame([(1, 5), (1, 6), (2, 5), (3, 7), (None, 5), (None, 6)], "bucket long, id long")
+    found = buckets.shared_buckets(members.where("bucket IS NOT NULL"))
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 5), (1, 6)]
+    assert sum(len(re.findall(r"Exchange", plan)) for plan in plans) == 1
+
+
 def test_variants_that_are_not_close_enough_are_not_compared(spark, monkeypatch):
     # Made-up sets: variants of one set, each without 30 of its 400 items and with 30 of its own, all in one bucket.
     draw = random.Random(4)
